@@ -23,33 +23,46 @@ def duck_rows(source_dir: str, sql: str):
     return names, cur.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v != 0 else "0"
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.normalize() if v != 0 else decimal.Decimal(0)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float) and math.isfinite(x):
+            x = float(f"{x:.6g}")
+        out.append((x is None, str(x)))
+    return tuple(out)
 
 
-def assert_same_rows(df, source_dir: str, sql: str, digits: int = 9, ordered: bool = False, nonempty: bool = True):
+def _same(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, source_dir: str, sql: str, rel: float = 1e-9, ordered: bool = False, nonempty: bool = True):
     expected_names, expected = duck_rows(source_dir, sql)
     assert df.columns == expected_names, (df.columns, expected_names)
-    got = [tuple(_norm(v, digits) for v in r) for r in df.collect()]
-    exp = [tuple(_norm(v, digits) for v in r) for r in expected]
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    exp = [tuple(_norm(v) for v in r) for r in expected]
     if nonempty:
         assert exp, "reference result is empty"
     if not ordered:
-        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+        got, exp = sorted(got, key=_sort_key), sorted(exp, key=_sort_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _same(g, e, rel), (g, e)
