@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all of them run inside the JVM."""
 
 from tillroll.functions.columns import (
+    MICROS_PER_DAY,
     amount,
     col_of,
     days_between,
@@ -13,6 +14,7 @@ from tillroll.functions.columns import (
 )
 
 __all__ = [
+    "MICROS_PER_DAY",
     "amount",
     "col_of",
     "days_between",

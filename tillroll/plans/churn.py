@@ -204,9 +204,9 @@ def train_churn_forest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _holdout(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    test = rows.filter(F.col("split") == "test")
+    test = rows.filter(F.col("split") == "test").withColumn("_age", F.col("customer_age"))
     return cm.predict(model, test).select(
-        "customer_id", "customer_age", F.col("churn").alias("label"), "probability", "prediction"
+        "customer_id", F.col("_age").alias("customer_age"), F.col("churn").alias("label"), "probability", "prediction"
     )
 
 
