@@ -157,3 +157,39 @@ def accept_sales(clean_sales: DataFrame, dim_product: DataFrame, dim_customer: D
             F.col("transaction_date"),
         ],
     )
+
+
+def sale_versions(
+    rows: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, arrival: str = "latest"
+) -> DataFrame:
+    """Distinct sale versions of raw transaction rows with their validity.
+
+    A version is a distinct set of the five sale columns, timed by its
+    ``latest`` (or ``earliest``) ``received_at``. It is valid when complete, its
+    date a real ``yyyy-MM-dd`` date, its product and customer accepted and its
+    amount within ``NUMERIC(12,2)``; otherwise ``reason`` names the first failed
+    rule. Adds ``sale_date`` (the parsed date) and ``total_amount``.
+    """
+    from tillroll.functions import iso_date
+
+    pick = F.max if arrival == "latest" else F.min
+    versions = rows.groupBy(*SALE_COLUMNS).agg(pick("received_at").alias("received_at"))
+    priced = (
+        versions.join(dim_product.select("product_id", F.col("price").alias("_price")), "product_id", "left")
+        .join(dim_customer.select("customer_id", F.lit(True).alias("_known")), "customer_id", "left")
+        .withColumn("sale_date", iso_date("transaction_date"))
+        .withColumn("_amount", F.col("quantity").cast(T.DecimalType(10, 0)) * F.col("_price"))
+    )
+    complete = F.lit(True)
+    for c in SALE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    reason = (
+        F.when(~complete, "incomplete")
+        .when(F.col("sale_date").isNull(), "unreadable_transaction_date")
+        .when(F.col("_price").isNull(), "product_not_accepted")
+        .when(F.col("_known").isNull(), "customer_not_accepted")
+        .when(F.abs(F.col("_amount")) >= AMOUNT_LIMIT, "amount_overflow")
+    )
+    return priced.withColumn("reason", reason).withColumn(
+        "total_amount", F.when(F.col("reason").isNull(), F.col("_amount").cast(MONEY))
+    ).drop("_price", "_known", "_amount")
