@@ -16,16 +16,15 @@ def col_of(c: str | Column) -> Column:
 def iso_date(c: str | Column) -> Column:
     """Parse text written exactly ``yyyy-MM-dd`` as a real calendar date, else null.
 
-    Never raises: text in another layout (``2024/07/15``, ``15-08-2025``) or a
-    date that does not exist (``2025-02-29``) gives null, so callers can route
-    such rows to a rejected set instead of failing the job.
+    Never raises: text in another layout (``2024/07/15``, ``15-08-2025``,
+    surrounding spaces) or a date that does not exist (``2025-02-29``) gives
+    null, so callers can route such rows to a rejected set instead of failing
+    the job. The cast parses strictly; writing the date back and comparing
+    with the text rejects every other spelling.
     """
     text = col_of(c)
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
-    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (
-        F.date_format(parsed, "yyyy-MM-dd") == text
-    )
-    return F.when(exact, parsed)
+    parsed = text.try_cast(T.DateType())
+    return F.when(parsed.cast(T.StringType()) == text, parsed)
 
 
 def is_iso_date(c: str | Column) -> Column:

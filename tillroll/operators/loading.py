@@ -25,10 +25,12 @@ from tillroll.schemas import (
 
 
 class Verdicts(NamedTuple):
-    """Accepted rows of one table and the (id, reason) rows it rejects."""
+    """Accepted rows of one table, the (id, reason) rows it rejects, and the per-id
+    verdict table both are filtered from (worth persisting when both are used)."""
 
     accepted: DataFrame
     rejected: DataFrame
+    verdicts: DataFrame
 
 
 def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def _split(grouped: DataFrame, id_col: str, table: str, keep: list[Column]) -> V
         F.col(id_col).alias("id"),
         F.explode("reasons").alias("reason"),
     )
-    return Verdicts(accepted, rejected)
+    return Verdicts(accepted, rejected, grouped)
 
 
 def accept_products(clean_products: DataFrame) -> Verdicts:

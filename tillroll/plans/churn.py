@@ -183,9 +183,11 @@ def _coefficients_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def train_churn_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit scaler + logistic model on the training rows, save them as one artifact and
     return the coefficients (and intercept), largest first."""
-    rows, scaler = _scaled(churn_dataset(spark, source_dir))
+    dataset = churn_dataset(spark, source_dir).persist()
+    rows, scaler = _scaled(dataset)
     model = _fit_logistic(rows, scaler)
     model.write().overwrite().save(model_path(spark, source_dir))
+    dataset.unpersist()
     return _coefficients_frame(spark, model).orderBy(F.desc("coefficient"))
 
 
@@ -196,8 +198,10 @@ def _fit_forest(rows: DataFrame, scaler: cm.Scaler):
 
 def train_churn_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the random forest on the scaled training rows; feature importances, largest first."""
-    rows, scaler = _scaled(churn_dataset(spark, source_dir))
+    dataset = churn_dataset(spark, source_dir).persist()
+    rows, scaler = _scaled(dataset)
     forest = _fit_forest(rows, scaler)
+    dataset.unpersist()
     return spark.createDataFrame(cm.forest_importances(forest), "feature string, importance double").orderBy(
         F.desc("importance")
     )
@@ -212,7 +216,8 @@ def _holdout(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn probability and class of every hold-out customer from the fitted logistic model."""
-    rows, scaler = _scaled(churn_dataset(spark, source_dir))
+    dataset = churn_dataset(spark, source_dir).persist()
+    rows, scaler = _scaled(dataset)
     return _holdout(rows, _fit_logistic(rows, scaler))
 
 
@@ -232,9 +237,12 @@ def _evaluate(rows: DataFrame, scaler: cm.Scaler, model: PipelineModel, forest)
 
 def evaluate_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out accuracy, precision, recall and ROC AUC of the logistic and forest models."""
-    rows, scaler = _scaled(churn_dataset(spark, source_dir))
-    rows = rows.persist()
-    return _evaluate(rows, scaler, _fit_logistic(rows, scaler), _fit_forest(rows, scaler))
+    dataset = churn_dataset(spark, source_dir).persist()
+    rows, scaler = _scaled(dataset)
+    result = _evaluate(rows, scaler, _fit_logistic(rows, scaler), _fit_forest(rows, scaler))
+    measured = result.collect()
+    dataset.unpersist()
+    return spark.createDataFrame(measured, result.schema)
 
 
 def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,8 +254,8 @@ def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = _out(spark, source_dir, "churn", "reports")
     ft.describe_columns(dataset, list(dataset.columns)).write.mode("overwrite").parquet(f"{reports}/summary")
     null_profile(dataset, "churn_dataset").write.mode("overwrite").parquet(f"{reports}/null_profile")
+    dataset = dataset.persist()
     rows, scaler = _scaled(dataset)
-    rows = rows.persist()
     model = _fit_logistic(rows, scaler)
     model.write().overwrite().save(model_path(spark, source_dir))
     forest = _fit_forest(rows, scaler)
@@ -264,7 +272,7 @@ def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
         ev.confusion_matrix(scored).write.mode("overwrite").parquet(f"{reports}/confusion_{name}")
     result = _evaluate(rows, scaler, model, forest)
     result.write.mode("overwrite").parquet(f"{reports}/evaluation")
-    rows.unpersist()
+    dataset.unpersist()
     return spark.read.parquet(f"{reports}/evaluation").orderBy("model")
 
 

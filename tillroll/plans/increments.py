@@ -111,7 +111,8 @@ def apply_drop(
     merged = merge_states(current, candidates.drop("id_block")).withColumn(
         "id_block", _block("transaction_id", block_ids)
     )
-    merged = merged.checkpoint()
+    # Dynamic partition overwrite stages the new block files and swaps them in at
+    # commit, after every task has read the old ones.
     (
         merged.repartition("id_block")
         .write.mode("overwrite")

@@ -6,8 +6,6 @@ full refresh. Readers of the warehouse go through ``read_warehouse``.
 
 from __future__ import annotations
 
-import json
-import os
 import time
 import uuid
 from typing import NamedTuple
@@ -29,6 +27,7 @@ class StarSchema(NamedTuple):
     dim_customer: DataFrame
     fact_sales: DataFrame
     rejections: DataFrame
+    sale_verdicts: DataFrame
 
 
 def build_star_schema(products: DataFrame, customers: DataFrame, transactions: DataFrame) -> StarSchema:
@@ -56,6 +55,7 @@ def build_star_schema(products: DataFrame, customers: DataFrame, transactions: D
         dim_customer=cust.accepted,
         fact_sales=sales.accepted,
         rejections=rejections,
+        sale_verdicts=sales.verdicts,
     )
 
 
@@ -80,13 +80,14 @@ def load_star_schema(star: StarSchema, warehouse_dir: str) -> dict[str, str]:
     snapshot = f"refresh-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     base = f"{warehouse_dir.rstrip('/')}/{snapshot}"
     paths = {name: f"{base}/{name}" for name in WAREHOUSE_TABLES}
-    # The verdicts are computed once and kept on the shared checkpoint folder,
-    # so the four writes below do not recompute the cleaning.
-    verdicts = star.fact_sales.checkpoint()
+    # The per-sale verdicts feed both the fact and the quarantine; keep them so
+    # the sales are cleaned once.
+    verdicts = star.sale_verdicts.persist()
     star.dim_product.write.mode("overwrite").parquet(paths["dim_product"])
     star.dim_customer.write.mode("overwrite").parquet(paths["dim_customer"])
-    verdicts.write.mode("overwrite").parquet(paths["fact_sales"])
+    star.fact_sales.write.mode("overwrite").parquet(paths["fact_sales"])
     star.rejections.write.mode("overwrite").parquet(paths["quarantine"])
+    verdicts.unpersist()
     _publish(spark, warehouse_dir, snapshot)
     return paths
 
@@ -109,10 +110,6 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
     return {name: spark.read.parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
 
 
-def describe_refresh(paths: dict[str, str]) -> str:
-    return json.dumps({k: os.path.basename(os.path.dirname(v)) for k, v in paths.items()})
-
-
 # Reference SQL (DuckDB dialect) for the star schema over the raw tables
 # ``raw_products``, ``raw_customers`` and ``raw_transactions``: the clean
 # layers, the accepted dimensions and the accepted fact, as common table
