@@ -15,7 +15,7 @@ from tillroll.operators import features as ft
 from tillroll.operators import kpis
 from tillroll.operators.loading import price_sales
 from tillroll.operators.quality import null_profile
-from tillroll.plans.star import STAR_SCHEMA_SQL, StarSchema, star_from_source
+from tillroll.plans.star import STAR_SCHEMA_SQL, StarSchema, published_warehouse, star_from_source
 from tillroll.schemas import CHURN_DATASET, CHURN_FEATURES
 from tillroll.session import dataset_dir
 from tillroll.sources.files import csv_scan, csv_sink, json_scan, json_sink
@@ -303,7 +303,7 @@ def score_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every buyer of the warehouse fact with the saved model and publish the
     scores as JSON records; returns the published rows."""
     model = load_churn_model(spark, source_dir)
-    features = ft.scoring_features(star_from_source(spark, source_dir).fact_sales)
+    features = ft.scoring_features(published_warehouse(spark, source_dir)["fact_sales"])
     path = scores_path(spark, source_dir)
     json_sink(score_customers(features, model), path)
     return json_scan(spark, path, SCORES_SCHEMA)
@@ -317,7 +317,7 @@ def churn_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's six cards in one row."""
-    cards = kpis.sales_cards(star_from_source(spark, source_dir).fact_sales)
+    cards = kpis.sales_cards(published_warehouse(spark, source_dir)["fact_sales"])
     churn = churn_metrics(spark, source_dir)
     return cards.select(
         "*",

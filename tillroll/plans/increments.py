@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tillroll.operators.loading import sale_versions
-from tillroll.plans.star import STAR_SCHEMA_SQL, star_from_source
+from tillroll.plans.star import STAR_SCHEMA_SQL, published_warehouse
 from tillroll.session import checkpoint_dir, dataset_dir
 from tillroll.sources.raw import RawTables
 
@@ -151,9 +151,8 @@ def merge_sales_increments(spark: SparkSession, source_dir: str, block_ids: int
     """Apply the raw transactions as monthly drops (by arrival) to the fact's working
     copy, corrections replacing earlier versions; returns the merged fact."""
     checkpoint_dir(spark)
-    star = star_from_source(spark, source_dir)
-    dim_product = star.dim_product.checkpoint()
-    dim_customer = star.dim_customer.checkpoint()
+    tables = published_warehouse(spark, source_dir)
+    dim_product, dim_customer = tables["dim_product"], tables["dim_customer"]
     raw = RawTables(spark, source_dir).transactions
     out = f"{dataset_dir(spark, source_dir)}/increments"
     for drop_id, start, end in monthly_drops(raw):

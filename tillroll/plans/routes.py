@@ -1,8 +1,7 @@
 """Publish every data route of the dashboard as JSON record files.
 
-The warehouse tables are materialised once (on the shared checkpoint folder)
-and every route reads them, so one export cleans and validates the inputs a
-single time.
+Every route reads the published warehouse tables (refreshed first if none
+were published), so one export never cleans or validates the inputs again.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from tillroll.operators import evaluation as ev
 from tillroll.operators import features as ft
 from tillroll.operators import kpis
 from tillroll.plans import baskets, churn
-from tillroll.plans.star import star_from_source
-from tillroll.session import checkpoint_dir, dataset_dir
+from tillroll.plans.star import published_warehouse
+from tillroll.session import dataset_dir
 from tillroll.sources.files import json_sink
 
 ROUTES = [
@@ -40,11 +39,8 @@ def route_file(root: str, route: str) -> str:
 
 def route_results(spark: SparkSession, source_dir: str, route_dir: str) -> dict[str, DataFrame]:
     """The DataFrame behind each route (the churn card reads the published scores)."""
-    checkpoint_dir(spark)
-    star = star_from_source(spark, source_dir)
-    fact = star.fact_sales.checkpoint()
-    dim_customer = star.dim_customer.checkpoint()
-    dim_product = star.dim_product.checkpoint()
+    tables = published_warehouse(spark, source_dir)
+    fact, dim_customer, dim_product = tables["fact_sales"], tables["dim_customer"], tables["dim_product"]
     model = churn.load_churn_model(spark, source_dir)
     return {
         "/total-revenue": kpis.total_revenue(fact),

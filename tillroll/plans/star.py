@@ -10,11 +10,13 @@ import time
 import uuid
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_customers, clean_products, clean_transactions
 from tillroll.operators.loading import accept_customers, accept_products, accept_sales
+from tillroll.session import dataset_dir
 from tillroll.sources.raw import RawTables
 
 
@@ -110,6 +112,23 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
     return {name: spark.read.parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
 
 
+def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
+    return f"{dataset_dir(spark, source_dir)}/warehouse"
+
+
+def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> dict[str, DataFrame]:
+    """The published warehouse of a source folder, refreshing it first when asked
+    to or when nothing has been published yet."""
+    target = warehouse_dir(spark, source_dir)
+    if not refresh:
+        try:
+            return read_warehouse(spark, target)
+        except (AnalysisException, FileNotFoundError):
+            pass
+    load_star_schema(star_from_source(spark, source_dir), target)
+    return read_warehouse(spark, target)
+
+
 # Reference SQL (DuckDB dialect) for the star schema over the raw tables
 # ``raw_products``, ``raw_customers`` and ``raw_transactions``: the clean
 # layers, the accepted dimensions and the accepted fact, as common table
