@@ -16,6 +16,8 @@ CASES = [
     ("top_products_filtered", sales.top_products_filtered, sales.TOP_PRODUCTS_UNFILTERED_SQL),
     ("revenue_by_region_month", sales.revenue_by_region_month, sales.REVENUE_BY_REGION_MONTH_SQL),
     ("top_products_by_region_year", sales.top_products_by_region_year, sales.TOP_PRODUCTS_BY_REGION_YEAR_SQL),
+    ("revenue_by_category", sales.revenue_by_category, sales.REVENUE_BY_CATEGORY_SQL),
+    ("revenue_by_segment", sales.revenue_by_segment, sales.REVENUE_BY_SEGMENT_SQL),
 ]
 
 

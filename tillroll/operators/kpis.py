@@ -188,3 +188,18 @@ def top_products_by_region_year(
         .filter(F.col("rank") <= k)
         .select("region", "year", "rank", "product", "revenue")
     )
+
+
+def revenue_by_attribute(fact: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
+    """Revenue, sales and distinct buyers per value of a dimension attribute
+    (product category, customer segment), highest revenue first."""
+    return (
+        fact.join(dimension.select(key, F.col(attribute)), key)
+        .groupBy(attribute)
+        .agg(
+            money_total("total_amount").alias("revenue"),
+            _count().cast("bigint").alias("sales"),
+            F.count_distinct("customer_id").cast("bigint").alias("customers"),
+        )
+        .orderBy(F.desc("revenue"), F.asc(attribute))
+    )

@@ -158,3 +158,30 @@ TOP_PRODUCTS_BY_REGION_YEAR_SQL = STAR_SCHEMA_SQL + """
 )
 SELECT region, year, rank, product, revenue FROM ranked WHERE rank <= 10
 """
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sales and buyers per product category (categories exactly as stored)."""
+    star = star_from_source(spark, source_dir)
+    return kpis.revenue_by_attribute(star.fact_sales, star.dim_product, "product_id", "category")
+
+
+def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sales and buyers per customer segment."""
+    star = star_from_source(spark, source_dir)
+    return kpis.revenue_by_attribute(star.fact_sales, star.dim_customer, "customer_id", "segment")
+
+
+REVENUE_BY_CATEGORY_SQL = STAR_SCHEMA_SQL + """
+SELECT p.category, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
+FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.category ORDER BY revenue DESC, p.category
+"""
+
+REVENUE_BY_SEGMENT_SQL = STAR_SCHEMA_SQL + """
+SELECT c.segment, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
+FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+GROUP BY c.segment ORDER BY revenue DESC, c.segment
+"""
