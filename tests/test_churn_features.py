@@ -21,6 +21,7 @@ CASES = [
     ("risk_tiers", churn.risk_tiers, churn.RISK_TIERS_SQL),
     ("risk_summary", churn.risk_summary, churn.RISK_SUMMARY_SQL),
     ("train_test_split", churn.train_test_split, churn.TRAIN_TEST_SPLIT_SQL),
+    ("standard_scale", churn.standard_scale, churn.STANDARD_SCALE_SQL),
 ]
 
 

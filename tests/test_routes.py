@@ -1,4 +1,5 @@
 from tests.conftest import source
+from tests.oracle import assert_same_rows
 from tillroll.plans import baskets, churn, routes, sales
 
 
@@ -13,3 +14,8 @@ def test_every_route_is_published_with_its_source_row_count(spark):
     assert counts["/top-products"] == sales.top_products_filtered(spark, src).count()
     assert counts["/predict-churn"] == churn.scoring_features(spark, src).count()
     assert counts["/market-basket"] == baskets.top_rules(spark, src).count()
+
+
+def test_route_counts_match_reference_sql(spark):
+    src = source("sf0.01")
+    assert_same_rows(routes.export_route_json(spark, src), src, routes.EXPORT_ROUTE_JSON_SQL)

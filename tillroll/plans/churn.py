@@ -488,3 +488,25 @@ SELECT customer_id,
             THEN 'test' ELSE 'train' END AS split
 FROM (SELECT DISTINCT customer_id FROM churn_dataset)
 """
+
+STANDARD_SCALE_SQL = CHURN_DATASET_SQL + """
+, model_rows AS (
+    SELECT *, CASE WHEN 5 * CAST(('0x' || substr(md5(CAST(abs(customer_id) AS VARCHAR)), 1, 8)) AS UBIGINT)
+                        < 4294967296 THEN 'test' ELSE 'train' END AS split
+    FROM churn_dataset
+    WHERE total_spend IS NOT NULL AND avg_order_value IS NOT NULL AND purchase_frequency IS NOT NULL
+      AND recency IS NOT NULL AND customer_age IS NOT NULL
+), stats AS (
+    SELECT avg(total_spend) AS m1, coalesce(nullif(stddev_pop(total_spend), 0), 1) AS s1,
+           avg(avg_order_value) AS m2, coalesce(nullif(stddev_pop(avg_order_value), 0), 1) AS s2,
+           avg(CAST(purchase_frequency AS DOUBLE)) AS m3,
+           coalesce(nullif(stddev_pop(CAST(purchase_frequency AS DOUBLE)), 0), 1) AS s3,
+           avg(CAST(recency AS DOUBLE)) AS m4, coalesce(nullif(stddev_pop(CAST(recency AS DOUBLE)), 0), 1) AS s4,
+           avg(CAST(customer_age AS DOUBLE)) AS m5, coalesce(nullif(stddev_pop(CAST(customer_age AS DOUBLE)), 0), 1) AS s5
+    FROM model_rows WHERE split = 'train'
+)
+SELECT customer_id, split, (total_spend - m1) / s1 AS total_spend, (avg_order_value - m2) / s2 AS avg_order_value,
+       (purchase_frequency - m3) / s3 AS purchase_frequency, (recency - m4) / s4 AS recency,
+       (customer_age - m5) / s5 AS customer_age
+FROM model_rows, stats
+"""

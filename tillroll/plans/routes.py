@@ -15,7 +15,8 @@ from tillroll.operators import evaluation as ev
 from tillroll.operators import features as ft
 from tillroll.operators import kpis
 from tillroll.plans import baskets, churn
-from tillroll.plans.star import published_warehouse
+from tillroll.plans.baskets import BASKET_ITEMSETS_SQL
+from tillroll.plans.star import STAR_SCHEMA_SQL, published_warehouse
 from tillroll.session import dataset_dir
 from tillroll.sources.files import json_sink
 
@@ -74,3 +75,30 @@ def export_routes(spark: SparkSession, source_dir: str, route_dir: str) -> DataF
 def export_route_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish every route's result as JSON records; (route, records) per route."""
     return export_routes(spark, source_dir, f"{dataset_dir(spark, source_dir)}/routes")
+
+
+def _joined_ctes(first: str, second: str) -> str:
+    """Two ``WITH ...`` blocks of reference SQL as one."""
+    body = second.strip()
+    assert body.upper().startswith("WITH")
+    return first.rstrip() + ",\n" + body[4:]
+
+
+# Reference SQL (DuckDB): records per published route, over the raw tables.
+EXPORT_ROUTE_JSON_SQL = _joined_ctes(STAR_SCHEMA_SQL, BASKET_ITEMSETS_SQL) + """
+SELECT route, CAST(records AS BIGINT) AS records FROM (
+    SELECT '/total-revenue' AS route, 1 AS records
+    UNION ALL SELECT '/total-orders', 1
+    UNION ALL SELECT '/total-customers', 1
+    UNION ALL SELECT '/avg-order-value', 1
+    UNION ALL SELECT '/revenue-by-region', (SELECT count(DISTINCT c.state) FROM fact_sales f
+                                           JOIN dim_customer c ON f.customer_id = c.customer_id)
+    UNION ALL SELECT '/monthly-sales', (SELECT count(DISTINCT (year(transaction_date), month(transaction_date)))
+                                       FROM fact_sales)
+    UNION ALL SELECT '/top-products', (SELECT least(10, count(DISTINCT p.name)) FROM fact_sales f
+                                      JOIN dim_product p ON f.product_id = p.product_id)
+    UNION ALL SELECT '/predict-churn', (SELECT count(DISTINCT customer_id) FROM fact_sales)
+    UNION ALL SELECT '/churn-metrics', 1
+    UNION ALL SELECT '/market-basket', (SELECT count(*) FROM top_rules)
+)
+"""
