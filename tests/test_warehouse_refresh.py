@@ -63,3 +63,20 @@ def test_laid_out_fact_reads_only_matching_years(spark, scratch_dir):
     text = out.getvalue()
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
     assert "PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date,2025-01-01)" in text
+
+
+def test_warehouse_sql_runs_over_the_published_views(spark, scratch_dir):
+    from tillroll.plans.star import register_warehouse_views
+    from tillroll.sources.files import sql_scan
+
+    star = build_star_schema(fx.products(spark), fx.customers(spark), fx.sales(spark))
+    load_star_schema(star, scratch_dir)
+    assert register_warehouse_views(spark, scratch_dir) == ["dim_product", "dim_customer", "fact_sales", "quarantine"]
+    total = sql_scan(spark, "SELECT SUM(total_amount) AS revenue FROM fact_sales").first().revenue
+    by_state = sql_scan(
+        spark,
+        "SELECT dc.state AS region, SUM(fs.total_amount) AS revenue FROM fact_sales fs "
+        "JOIN dim_customer dc ON fs.customer_id = dc.customer_id WHERE dc.state = :region GROUP BY dc.state",
+        {"region": "Utah"},
+    ).collect()
+    assert str(total) == "163.50" and [(r.region, str(r.revenue)) for r in by_state] == [("Utah", "17.00")]

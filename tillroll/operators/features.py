@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions import days_between
 from tillroll.operators.ordered import running_totals
+from tillroll.session import materialize
 
 
 def latest_sale(sales: DataFrame) -> F.Column:
@@ -137,7 +138,7 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     stacked = _stacked(df, columns).filter(F.col("value").isNotNull())
     moments = _moments(stacked)
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     ranked = running_totals(counts, ["column_name"], "value", ["n"])
     targets = moments.select(
         "column_name",

@@ -17,7 +17,7 @@ from tillroll.operators.loading import price_sales
 from tillroll.operators.quality import null_profile
 from tillroll.plans.star import STAR_SCHEMA_SQL, StarSchema, published_warehouse, star_from_source
 from tillroll.schemas import CHURN_DATASET, CHURN_FEATURES
-from tillroll.session import dataset_dir
+from tillroll.session import dataset_dir, materialize
 from tillroll.sources.files import csv_scan, csv_sink, json_scan, json_sink
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,8 @@ def scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def describe_churn_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact summary statistics of every column of the churn table."""
-    return ft.describe_columns(churn_dataset(spark, source_dir), ["customer_id", *CHURN_FEATURES, "churn"])
+    dataset = materialize(churn_dataset(spark, source_dir))
+    return ft.describe_columns(dataset, ["customer_id", *CHURN_FEATURES, "churn"])
 
 
 def approx_describe_churn_dataset(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ so a drop rewrites only the blocks its ids fall in.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,41 +21,48 @@ from pyspark.errors import AnalysisException
 from tillroll.operators.loading import sale_versions
 from tillroll.plans.star import STAR_SCHEMA_SQL, published_warehouse
 from tillroll.session import checkpoint_dir, dataset_dir
+from tillroll.schemas import RAW_TRANSACTIONS
 from tillroll.sources.raw import RawTables
 
 VERSION_COLUMNS = ["customer_id", "product_id", "quantity", "total_amount", "transaction_date"]
 STATE_COLUMNS = ["transaction_id", *VERSION_COLUMNS, "received_at", "tied"]
 DEFAULT_BLOCK_IDS = 1 << 16
 
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("total_amount", T.DecimalType(12, 2)),
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("tied", T.BooleanType()),
+        T.StructField("id_block", T.LongType()),
+    ]
+)
+
 
 def _block(col: str, block_ids: int) -> F.Column:
     return F.floor(F.col(col) / F.lit(block_ids)).cast("bigint")
 
 
-def drop_candidates(drop: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-id best valid version of the drop, invalid versions with their reason)."""
-    versions = sale_versions(drop.repartition("transaction_id"), dim_product, dim_customer, "latest")
+def drop_candidates(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(per-id best valid version of a drop, invalid versions with their reason) from
+    the drop's timed versions (see ``sale_versions``)."""
     invalid = versions.filter(F.col("reason").isNotNull()).select(
         "transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason"
     )
-    valid = versions.filter(F.col("reason").isNull()).select(
-        "transaction_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "total_amount",
-        F.col("sale_date").alias("transaction_date"),
-        "received_at",
-    )
+    valid = versions.filter(F.col("reason").isNull()).withColumn("transaction_date", F.col("sale_date"))
     best = valid.groupBy("transaction_id").agg(
-        F.max("received_at").alias("_t"),
         F.max_by(F.struct(*VERSION_COLUMNS), "received_at").alias("_v"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sort_array(F.collect_list("received_at"), asc=False).alias("_times"),
     )
-    at_best = valid.join(best.select("transaction_id", "_t"), "transaction_id").filter(F.col("received_at") == F.col("_t"))
-    ties = at_best.groupBy("transaction_id").agg((F.count(F.lit(1)) > 1).alias("tied"))
-    candidates = best.join(ties, "transaction_id").select(
-        "transaction_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS], F.col("_t").alias("received_at"), "tied"
+    candidates = best.select(
+        "transaction_id",
+        *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS],
+        F.col("_times")[0].alias("received_at"),
+        ((F.size("_times") > 1) & (F.col("_times")[0] == F.col("_times")[1])).alias("tied"),
     )
     return candidates, invalid
 
@@ -97,35 +102,40 @@ def apply_drop(
     """Upsert one drop into the working copy at ``state_path`` (rewriting only the
     id blocks it touches) and record its invalid versions under ``quarantine_path``."""
     spark = drop.sparkSession
-    candidates, invalid = drop_candidates(drop, dim_product, dim_customer)
-    candidates = candidates.withColumn("id_block", _block("transaction_id", block_ids)).persist()
-    invalid.write.mode("overwrite").parquet(f"{quarantine_path}/drop={drop_id}")
-    blocks = [r[0] for r in candidates.select("id_block").distinct().collect()]
-    if not blocks:
-        candidates.unpersist()
-        return
-    try:
-        current = spark.read.parquet(state_path).filter(F.col("id_block").isin(blocks)).drop("id_block")
-    except AnalysisException:
-        current = spark.createDataFrame([], candidates.drop("id_block").schema)
-    merged = merge_states(current, candidates.drop("id_block")).withColumn(
-        "id_block", _block("transaction_id", block_ids)
+    versions = (
+        sale_versions(drop.repartition("transaction_id"), dim_product, dim_customer, "latest")
+        .withColumn("id_block", _block("transaction_id", block_ids))
+        .persist()
     )
-    # Dynamic partition overwrite stages the new block files and swaps them in at
-    # commit, after every task has read the old ones.
-    (
-        merged.repartition("id_block")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_block")
-        .parquet(state_path)
-    )
-    candidates.unpersist()
+    candidates, invalid = drop_candidates(versions)
+    invalid.write.mode("overwrite").parquet(f"{quarantine_path}/drop={drop_id}")
+    blocks = [r[0] for r in versions.filter(F.col("reason").isNull()).select("id_block").distinct().collect()]
+    if blocks:
+        try:
+            current = (
+                spark.read.schema(STATE_SCHEMA)
+                .parquet(state_path)
+                .filter(F.col("id_block").isin(blocks))
+                .drop("id_block")
+            )
+        except AnalysisException:
+            current = spark.createDataFrame([], candidates.schema)
+        merged = merge_states(current, candidates).withColumn("id_block", _block("transaction_id", block_ids))
+        # Dynamic partition overwrite stages the new block files and swaps them in at
+        # commit, after every task has read the old ones.
+        (
+            merged.repartition("id_block")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("id_block")
+            .parquet(state_path)
+        )
+    versions.unpersist()
 
 
 def merged_fact(spark: SparkSession, state_path: str) -> DataFrame:
     """The fact rows of the working copy: every id with an untied valid version."""
-    return spark.read.parquet(state_path).filter(~F.col("tied")).select(
+    return spark.read.schema(STATE_SCHEMA).parquet(state_path).filter(~F.col("tied")).select(
         "transaction_id",
         "customer_id",
         "product_id",
@@ -136,15 +146,18 @@ def merged_fact(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
-def monthly_drops(transactions: DataFrame) -> list[tuple[str, dt.date, dt.date]]:
-    """(drop id, start, end) per calendar month of arrival, in arrival order."""
-    months = transactions.select(F.date_trunc("month", "received_at").alias("m")).distinct().orderBy("m").collect()
-    drops = []
-    for (m,) in months:
-        start = m.date()
-        end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        drops.append((start.strftime("%Y-%m"), start, end))
-    return drops
+def land_monthly_drops(transactions: DataFrame, landing: str) -> list[str]:
+    """Lay raw rows out as one drop per calendar month of arrival (UTC), so each
+    drop is read on its own; returns the drop ids in arrival order."""
+    (
+        transactions.withColumn("drop", F.date_format("received_at", "yyyy-MM"))
+        .repartition("drop")
+        .write.mode("overwrite")
+        .partitionBy("drop")
+        .parquet(landing)
+    )
+    spark = transactions.sparkSession
+    return [r[0] for r in spark.read.parquet(landing).select("drop").distinct().orderBy("drop").collect()]
 
 
 def merge_sales_increments(spark: SparkSession, source_dir: str, block_ids: int = DEFAULT_BLOCK_IDS) -> DataFrame:
@@ -153,13 +166,10 @@ def merge_sales_increments(spark: SparkSession, source_dir: str, block_ids: int
     checkpoint_dir(spark)
     tables = published_warehouse(spark, source_dir)
     dim_product, dim_customer = tables["dim_product"], tables["dim_customer"]
-    raw = RawTables(spark, source_dir).transactions
     out = f"{dataset_dir(spark, source_dir)}/increments"
-    for drop_id, start, end in monthly_drops(raw):
-        drop = raw.filter(
-            (F.col("received_at") >= F.lit(dt.datetime(start.year, start.month, 1, tzinfo=dt.timezone.utc)))
-            & (F.col("received_at") < F.lit(dt.datetime(end.year, end.month, 1, tzinfo=dt.timezone.utc)))
-        )
+    drops = land_monthly_drops(RawTables(spark, source_dir).transactions, f"{out}/landing")
+    for drop_id in drops:
+        drop = spark.read.schema(RAW_TRANSACTIONS).parquet(f"{out}/landing/drop={drop_id}")
         apply_drop(drop, dim_product, dim_customer, f"{out}/state", f"{out}/quarantine", drop_id, block_ids)
     return merged_fact(spark, f"{out}/state")
 

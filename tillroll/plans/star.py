@@ -212,3 +212,13 @@ fact_sales AS (
     WHERE versions = 1 AND NOT no_product AND NOT no_customer AND NOT overflow
 )
 """
+
+
+def register_warehouse_views(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    """Expose the published tables as session views (``dim_product``,
+    ``dim_customer``, ``fact_sales``, ``quarantine``) so SQL written against the
+    warehouse runs unchanged through ``spark.sql``."""
+    tables = read_warehouse(spark, warehouse_dir)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)

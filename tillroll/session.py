@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: adaptive execution re-plans joins
 # and shuffles at run time (broadcasting a dimension only when its measured
@@ -93,3 +93,17 @@ def dataset_dir(spark: SparkSession, source_dir: str) -> str:
     tag = hashlib.md5(os.path.abspath(src).encode()).hexdigest()[:10]
     name = os.path.basename(src) or "data"
     return f"{workspace(spark).rstrip('/')}/{name}-{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage on the shared checkpoint folder.
+
+    For a table that several later steps read: they then read the saved
+    copy, which also survives the loss of the executors that computed it.
+    It is cached while being saved, so the plan runs only once.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
