@@ -7,7 +7,7 @@ import logging
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,13 +112,29 @@ def top_rules(rules: DataFrame, k: int = 5) -> DataFrame:
     """The k rules with the highest lift, ties by confidence then by the two sides;
     ranked 1..k. Only k rows per task survive the sort."""
     top = rules.orderBy(*rule_order()).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*rule_order())).cast(T.IntegerType()).alias("rank"),
-        "antecedents",
-        "consequents",
-        "support",
-        "confidence",
-        "lift",
+    # At most k rows remain: sort them once in one array and number them.
+    ordered = top.agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(
+                    (-F.col("lift")).alias("_l"),
+                    (-F.col("confidence")).alias("_c"),
+                    "antecedents",
+                    "consequents",
+                    "support",
+                    "confidence",
+                    "lift",
+                )
+            )
+        ).alias("_rules")
+    )
+    return ordered.select(F.posexplode("_rules").alias("_pos", "r")).select(
+        (F.col("_pos") + 1).cast(T.IntegerType()).alias("rank"),
+        "r.antecedents",
+        "r.consequents",
+        "r.support",
+        "r.confidence",
+        "r.lift",
     )
 
 
