@@ -10,3 +10,10 @@ def test_merge_sales_increments_matches_reference_sql(spark, scale):
     assert_same_rows(
         increments.merge_sales_increments(spark, source(scale)), source(scale), increments.MERGE_SALES_INCREMENTS_SQL
     )
+
+
+def test_replaying_drops_one_by_one_changes_nothing(spark):
+    src = source("sf0.001")
+    together = sorted(tuple(r) for r in increments.merge_sales_increments(spark, src).collect())
+    in_order = sorted(tuple(r) for r in increments.merge_sales_increments(spark, src, one_by_one=True).collect())
+    assert together and together == in_order

@@ -162,7 +162,11 @@ def accept_sales(clean_sales: DataFrame, dim_product: DataFrame, dim_customer: D
 
 
 def sale_versions(
-    rows: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, arrival: str = "latest"
+    rows: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    arrival: str = "latest",
+    extra_keys: list[str] | None = None,
 ) -> DataFrame:
     """Distinct sale versions of raw transaction rows with their validity.
 
@@ -171,11 +175,12 @@ def sale_versions(
     date a real ``yyyy-MM-dd`` date, its product and customer accepted and its
     amount within ``NUMERIC(12,2)``; otherwise ``reason`` names the first failed
     rule. Adds ``sale_date`` (the parsed date) and ``total_amount``.
+    ``extra_keys`` (a drop id, say) keep versions apart per key value.
     """
     from tillroll.functions import iso_date
 
     pick = F.max if arrival == "latest" else F.min
-    versions = rows.groupBy(*SALE_COLUMNS).agg(pick("received_at").alias("received_at"))
+    versions = rows.groupBy(*SALE_COLUMNS, *(extra_keys or [])).agg(pick("received_at").alias("received_at"))
     priced = (
         versions.join(dim_product.select("product_id", F.col("price").alias("_price")), "product_id", "left")
         .join(dim_customer.select("customer_id", F.lit(True).alias("_known")), "customer_id", "left")

@@ -48,12 +48,16 @@ def _block(col: str, block_ids: int) -> F.Column:
 
 
 def drop_candidates(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-id best valid version of a drop, invalid versions with their reason) from
-    the drop's timed versions (see ``sale_versions``)."""
-    invalid = versions.filter(F.col("reason").isNotNull()).select(
-        "transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason"
+    """(per-id best valid version, invalid versions with their reason) from timed
+    versions (see ``sale_versions``); a version seen in several drops counts once,
+    at its latest arrival."""
+    invalid = versions.filter(F.col("reason").isNotNull())
+    valid = (
+        versions.filter(F.col("reason").isNull())
+        .withColumn("transaction_date", F.col("sale_date"))
+        .groupBy("transaction_id", *VERSION_COLUMNS)
+        .agg(F.max("received_at").alias("received_at"))
     )
-    valid = versions.filter(F.col("reason").isNull()).withColumn("transaction_date", F.col("sale_date"))
     best = valid.groupBy("transaction_id").agg(
         F.max_by(F.struct(*VERSION_COLUMNS), "received_at").alias("_v"),
         F.sort_array(F.collect_list("received_at"), asc=False).alias("_times"),
@@ -90,25 +94,39 @@ def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return joined.select(*cols, tied)
 
 
-def apply_drop(
-    drop: DataFrame,
+def apply_drops(
+    rows: DataFrame,
     dim_product: DataFrame,
     dim_customer: DataFrame,
     state_path: str,
     quarantine_path: str,
-    drop_id: str,
+    drop_col: str = "drop",
     block_ids: int = DEFAULT_BLOCK_IDS,
 ) -> None:
-    """Upsert one drop into the working copy at ``state_path`` (rewriting only the
-    id blocks it touches) and record its invalid versions under ``quarantine_path``."""
-    spark = drop.sparkSession
+    """Upsert pending drops (rows tagged with their drop id in ``drop_col``) into the
+    working copy at ``state_path``, rewriting only the id blocks they touch, and
+    record each drop's invalid versions under ``quarantine_path/<drop_col>=<id>``.
+
+    Because the merge is order-independent, several pending drops are merged in
+    one pass with the same result as applying them one by one in arrival order.
+    """
+    spark = rows.sparkSession
     versions = (
-        sale_versions(drop.repartition("transaction_id"), dim_product, dim_customer, "latest")
+        sale_versions(rows.repartition("transaction_id"), dim_product, dim_customer, "latest", [drop_col])
         .withColumn("id_block", _block("transaction_id", block_ids))
         .persist()
     )
     candidates, invalid = drop_candidates(versions)
-    invalid.write.mode("overwrite").parquet(f"{quarantine_path}/drop={drop_id}")
+    (
+        invalid.select(
+            "transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason",
+            drop_col,
+        )
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(drop_col)
+        .parquet(quarantine_path)
+    )
     blocks = [r[0] for r in versions.filter(F.col("reason").isNull()).select("id_block").distinct().collect()]
     if blocks:
         try:
@@ -133,6 +151,21 @@ def apply_drop(
     versions.unpersist()
 
 
+def apply_drop(
+    drop: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    state_path: str,
+    quarantine_path: str,
+    drop_id: str,
+    block_ids: int = DEFAULT_BLOCK_IDS,
+) -> None:
+    """Upsert one drop (see ``apply_drops``)."""
+    apply_drops(
+        drop.withColumn("drop", F.lit(drop_id)), dim_product, dim_customer, state_path, quarantine_path, "drop", block_ids
+    )
+
+
 def merged_fact(spark: SparkSession, state_path: str) -> DataFrame:
     """The fact rows of the working copy: every id with an untied valid version."""
     return spark.read.schema(STATE_SCHEMA).parquet(state_path).filter(~F.col("tied")).select(
@@ -160,17 +193,27 @@ def land_monthly_drops(transactions: DataFrame, landing: str) -> list[str]:
     return [r[0] for r in spark.read.parquet(landing).select("drop").distinct().orderBy("drop").collect()]
 
 
-def merge_sales_increments(spark: SparkSession, source_dir: str, block_ids: int = DEFAULT_BLOCK_IDS) -> DataFrame:
-    """Apply the raw transactions as monthly drops (by arrival) to the fact's working
-    copy, corrections replacing earlier versions; returns the merged fact."""
+def merge_sales_increments(
+    spark: SparkSession, source_dir: str, block_ids: int = DEFAULT_BLOCK_IDS, one_by_one: bool = False
+) -> DataFrame:
+    """Merge the raw transactions, landed as monthly drops by arrival, into the
+    fact's working copy, corrections replacing earlier versions; returns the
+    merged fact. Pending drops are merged together (``one_by_one`` applies them
+    in arrival order instead; the result is the same)."""
     checkpoint_dir(spark)
     tables = published_warehouse(spark, source_dir)
     dim_product, dim_customer = tables["dim_product"], tables["dim_customer"]
     out = f"{dataset_dir(spark, source_dir)}/increments"
-    drops = land_monthly_drops(RawTables(spark, source_dir).transactions, f"{out}/landing")
-    for drop_id in drops:
-        drop = spark.read.schema(RAW_TRANSACTIONS).parquet(f"{out}/landing/drop={drop_id}")
-        apply_drop(drop, dim_product, dim_customer, f"{out}/state", f"{out}/quarantine", drop_id, block_ids)
+    landing = f"{out}/landing"
+    drops = land_monthly_drops(RawTables(spark, source_dir).transactions, landing)
+    landed = T.StructType([*RAW_TRANSACTIONS.fields, T.StructField("drop", T.StringType())])
+    pending = spark.read.schema(landed).parquet(landing)
+    if one_by_one:
+        for drop_id in drops:
+            rows = pending.filter(F.col("drop") == drop_id)
+            apply_drops(rows, dim_product, dim_customer, f"{out}/state", f"{out}/quarantine", "drop", block_ids)
+    else:
+        apply_drops(pending, dim_product, dim_customer, f"{out}/state", f"{out}/quarantine", "drop", block_ids)
     return merged_fact(spark, f"{out}/state")
 
 
