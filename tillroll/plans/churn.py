@@ -222,20 +222,28 @@ def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     return _holdout(rows, _fit_logistic(rows, scaler))
 
 
-def _evaluate(rows: DataFrame, scaler: cm.Scaler, model: PipelineModel, forest) -> DataFrame:
+def _scored_holdout(rows: DataFrame, scaler: cm.Scaler, model: PipelineModel, forest) -> DataFrame:
+    """(model, label, probability, prediction) of both models on the hold-out rows."""
     logistic = _holdout(rows, model).withColumn("model", F.lit("logistic"))
     test_scaled = cm.standard_scale(rows.filter(F.col("split") == "test"), scaler)
     trees = cm.forest_predict(forest, test_scaled).select(
         "customer_id", F.col("churn").alias("label"), "probability", "prediction"
     ).withColumn("model", F.lit("random_forest"))
-    scored = logistic.select("model", "label", "probability", "prediction").unionByName(
+    return logistic.select("model", "label", "probability", "prediction").unionByName(
         trees.select("model", "label", "probability", "prediction")
     )
+
+
+def _measures(scored: DataFrame) -> DataFrame:
     metrics = ev.compare_models(scored)
     auc = ev.roc_auc(scored, score="probability", group_cols=["model"])
     return metrics.join(auc, "model").select("model", "accuracy", "precision", "recall", "roc_auc").orderBy("model")
 
 
+def _evaluate(rows: DataFrame, scaler: cm.Scaler, model: PipelineModel, forest) -> DataFrame:
+    return _measures(_scored_holdout(rows, scaler, model, forest))
+
+
 def evaluate_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out accuracy, precision, recall and ROC AUC of the logistic and forest models."""
     dataset = churn_dataset(spark, source_dir).persist()
@@ -253,9 +261,9 @@ def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
     build_churn_dataset(spark, source_dir)
     dataset = read_churn_dataset(spark, churn_dataset_path(spark, source_dir))
     reports = _out(spark, source_dir, "churn", "reports")
+    dataset = dataset.persist()
     ft.describe_columns(dataset, list(dataset.columns)).write.mode("overwrite").parquet(f"{reports}/summary")
     null_profile(dataset, "churn_dataset").write.mode("overwrite").parquet(f"{reports}/null_profile")
-    dataset = dataset.persist()
     rows, scaler = _scaled(dataset)
     model = _fit_logistic(rows, scaler)
     model.write().overwrite().save(model_path(spark, source_dir))
@@ -264,15 +272,12 @@ def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
     spark.createDataFrame(cm.forest_importances(forest), "feature string, importance double").write.mode(
         "overwrite"
     ).parquet(f"{reports}/importances")
-    logistic = _holdout(rows, model).withColumn("model", F.lit("logistic"))
-    test_scaled = cm.standard_scale(rows.filter(F.col("split") == "test"), scaler)
-    trees = cm.forest_predict(forest, test_scaled).withColumn("model", F.lit("random_forest")).withColumn(
-        "label", F.col("churn")
-    )
-    for name, scored in (("logistic", logistic), ("random_forest", trees)):
-        ev.confusion_matrix(scored).write.mode("overwrite").parquet(f"{reports}/confusion_{name}")
-    result = _evaluate(rows, scaler, model, forest)
-    result.write.mode("overwrite").parquet(f"{reports}/evaluation")
+    scored = materialize(_scored_holdout(rows, scaler, model, forest))
+    for name in ("logistic", "random_forest"):
+        ev.confusion_matrix(scored.filter(F.col("model") == name)).write.mode("overwrite").parquet(
+            f"{reports}/confusion_{name}"
+        )
+    _measures(scored).write.mode("overwrite").parquet(f"{reports}/evaluation")
     dataset.unpersist()
     return spark.read.parquet(f"{reports}/evaluation").orderBy("model")
 

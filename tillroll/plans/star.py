@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_customers, clean_products, clean_transactions
 from tillroll.operators.loading import accept_customers, accept_products, accept_sales
+from tillroll.schemas import WAREHOUSE_SCHEMAS
 from tillroll.session import dataset_dir
 from tillroll.sources.raw import RawTables
 
@@ -109,7 +110,7 @@ def current_snapshot(spark: SparkSession, warehouse_dir: str) -> str:
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The published tables of the latest refresh."""
     base = current_snapshot(spark, warehouse_dir)
-    return {name: spark.read.parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
+    return {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:

@@ -76,3 +76,32 @@ CHURN_DATASET = T.StructType([
 
 # The five churn features, in model order.
 CHURN_FEATURES = ["total_spend", "avg_order_value", "purchase_frequency", "recency", "customer_age"]
+
+DIM_PRODUCT = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("price", PRICE),
+])
+
+DIM_CUSTOMER = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("join_date", T.DateType()),
+    T.StructField("segment", T.StringType()),
+])
+
+QUARANTINE = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+WAREHOUSE_SCHEMAS = {
+    "dim_product": DIM_PRODUCT,
+    "dim_customer": DIM_CUSTOMER,
+    "fact_sales": FACT_SALES,
+    "quarantine": QUARANTINE,
+}
