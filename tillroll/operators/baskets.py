@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import materialize
+
 log = logging.getLogger(__name__)
 
 
@@ -58,8 +60,12 @@ def frequent_itemsets(
     found = model.freqItemsets.select(
         F.array_sort("items").alias("itemset"), F.col("freq").cast("bigint").alias("baskets")
     )
-    result = found.filter(_at_least(F.col("baskets"), min_support, n)).select(
-        "itemset", "baskets", (F.col("baskets") / n.cast("double")).alias("support")
+    # FP-Growth's itemsets are recomputed on every use; the rule joins read
+    # them several times, so they are computed once and saved.
+    result = materialize(
+        found.filter(_at_least(F.col("baskets"), min_support, n)).select(
+            "itemset", "baskets", (F.col("baskets") / n.cast("double")).alias("support")
+        )
     )
     largest = result.agg(F.max(F.size("itemset"))).first()[0] or 0
     if largest > max_size:

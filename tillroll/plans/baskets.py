@@ -54,7 +54,7 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float =
 
 def _rules(spark: SparkSession, source_dir: str, min_support: float, min_confidence: float) -> DataFrame:
     baskets = _baskets(spark, source_dir)
-    itemsets = bk.frequent_itemsets(baskets, min_support).persist()
+    itemsets = bk.frequent_itemsets(baskets, min_support)
     n = baskets.select(F.count(F.lit(1))).scalar()
     return bk.association_rules(itemsets, n, min_confidence)
 
@@ -79,12 +79,11 @@ def mine_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole basket job: baskets, itemsets, rules, the top five; stores them (ids,
     rank order) as a headed CSV for the basket route and returns them."""
     baskets = _baskets(spark, source_dir)
-    itemsets = bk.frequent_itemsets(baskets, MIN_SUPPORT).persist()
+    itemsets = bk.frequent_itemsets(baskets, MIN_SUPPORT)
     log.info("frequent itemsets: %d", itemsets.count())
     n = baskets.select(F.count(F.lit(1))).scalar()
-    top = bk.top_rules(bk.association_rules(itemsets, n, MIN_CONFIDENCE), TOP_K).persist()
+    top = bk.top_rules(bk.association_rules(itemsets, n, MIN_CONFIDENCE), TOP_K)
     csv_sink(top.orderBy("rank").drop("rank"), rules_path(spark, source_dir), single_file=True)
-    itemsets.unpersist()
     return top
 
 
