@@ -133,7 +133,7 @@ def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = Fa
 # Reference SQL (DuckDB dialect) for the star schema over the raw tables
 # ``raw_products``, ``raw_customers`` and ``raw_transactions``: the clean
 # layers, the accepted dimensions and the accepted fact, as common table
-# expressions that the reference queries of the other jobs build on.
+# expressions that the reference SQL of the other jobs builds on.
 STAR_SCHEMA_SQL = """
 WITH clean_products AS (
     SELECT DISTINCT product_id, name, category, price
