@@ -166,19 +166,21 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
         & (F.col("r.cum_n") - F.col("r.n") < F.col("t.rank"))
         & (F.col("t.rank") <= F.col("r.cum_n")),
     ).select(F.col("t.column_name").alias("column_name"), "t.p", "t.frac", "t.side", F.col("r.value").alias("value"))
-    per_q = picked.groupBy("column_name", "p").agg(
-        F.max(F.when(F.col("side") == 0, F.col("value"))).alias("v0"),
-        F.max(F.when(F.col("side") == 1, F.col("value"))).alias("v1"),
-        F.first("frac").alias("frac"),
-    ).select(
-        "column_name",
-        "p",
-        F.when(F.col("frac") == 0, F.col("v0"))
-        .otherwise(F.col("v0") + F.col("frac") * (F.coalesce(F.col("v1"), F.col("v0")) - F.col("v0")))
-        .alias("q"),
+    def side(p: float, k: int) -> F.Column:
+        return F.max(F.when((F.col("p") == p) & (F.col("side") == k), F.col("value")))
+
+    per_column = picked.groupBy("column_name").agg(
+        *[side(p, 0).alias(f"v0_{i}") for i, p in enumerate(QUANTILES)],
+        *[side(p, 1).alias(f"v1_{i}") for i, p in enumerate(QUANTILES)],
+        *[F.max(F.when(F.col("p") == p, F.col("frac"))).alias(f"f_{i}") for i, p in enumerate(QUANTILES)],
     )
-    quartiles = per_q.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in zip(QUANTILES, ["q25", "q50", "q75"])]
+
+    def interpolated(i: int) -> F.Column:
+        v0, v1, frac = F.col(f"v0_{i}"), F.coalesce(F.col(f"v1_{i}"), F.col(f"v0_{i}")), F.col(f"f_{i}")
+        return F.when(frac == 0, v0).otherwise(v0 + frac * (v1 - v0))
+
+    quartiles = per_column.select(
+        "column_name", *[interpolated(i).alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
     )
     stats = moments.join(quartiles, "column_name", "left")
     return _all_columns(columns, stats).select(
