@@ -114,16 +114,14 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 3000) -> Qual
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     """All columns of ``documents`` plus ``quality_score``; a null text scores as an empty one."""
-    name = "quality_score"
-    kept = documents.drop(name)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = TokenHashes()
-        for batch in batches:
-            batch[name] = model.scores(batch["text"].fillna("").tolist(), hashes)
-            yield batch
+    @F.pandas_udf("double")
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = TokenHashes()
+        for batch in texts:
+            yield pd.Series(model.scores(batch.tolist(), known))
 
-    return kept.mapInPandas(run, kept.withColumn(name, F.lit(0.0)).schema)
+    return documents.withColumn("quality_score", scores(F.coalesce("text", F.lit(""))))
 
 
 def score_quality(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -193,16 +193,14 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 5000) -> Toxi
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``documents`` plus ``toxicity``; a null text scores as an empty one."""
-    name = "toxicity"
-    kept = documents.drop(name)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            batch[name] = model.scores(batch["text"].fillna("").tolist(), known)
-            yield batch
+    @F.pandas_udf("double")
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = {}
+        for batch in texts:
+            yield pd.Series(model.scores(batch.tolist(), known))
 
-    return kept.mapInPandas(run, kept.withColumn(name, F.lit(0.0)).schema)
+    return documents.withColumn("toxicity", scores(F.coalesce("text", F.lit(""))))
 
 
 def score_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
