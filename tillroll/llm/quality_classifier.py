@@ -24,6 +24,7 @@ SLOTS = 1 << 18
 # Shares of n-grams are small numbers; this brings a typical feature near one.
 SCALE = 20.0
 MAX_CACHED_TOKENS = 400_000
+THRESHOLD = 0.7  # documents below it are rejected
 
 
 class TokenHashes(dict):
@@ -124,7 +125,13 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.withColumn("quality_score", scores(F.coalesce("text", F.lit(""))))
 
 
-def score_quality(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score ``threshold`` or more, with their own columns only."""
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    return score(rows, model).where(F.col("quality_score") >= threshold).select("row.*")
+
+
+def score_quality(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Quality of every document, from its whole text only.
 
     Returns ``doc_id``, ``held_out`` (true where labels were not used for fitting), ``score``
