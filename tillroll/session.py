@@ -73,24 +73,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession) -> str:
     """Root folder for the tables, files and models the jobs write.
 
-    ``spark.tillroll.workspace`` wins when set; otherwise a folder beside the
-    shared checkpoint folder is used.
+    ``spark.tillroll.workspace`` wins when set; otherwise it is a folder inside the one that
+    ``spark.checkpoint.dir`` names, so that later sessions find what earlier ones published.
     """
-    ws = spark.conf.get(WORKSPACE_CONF, None)
-    if ws:
-        return ws
-    ckpt = checkpoint_dir(spark)
-    ws = spark.conf.get(WORKSPACE_CONF, None)
-    if not ws:
-        ws = ckpt.rstrip("/") + "-tillroll"
-        spark.conf.set(WORKSPACE_CONF, ws)
-    return ws
+    found = spark.conf.get(WORKSPACE_CONF, None)
+    if found:
+        return found
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    found = spark.conf.get(WORKSPACE_CONF, None) or f"{shared.rstrip('/')}/tillroll"
+    spark.conf.set(WORKSPACE_CONF, found)
+    return found
 
 
 def dataset_dir(spark: SparkSession, source_dir: str) -> str:
     """Output folder for one input folder, so runs over different inputs never mix."""
     src = source_dir.rstrip("/")
-    tag = hashlib.md5(os.path.abspath(src).encode()).hexdigest()[:10]
+    # A URI already names one place; only a plain path depends on where the job was started.
+    place = src if "://" in src or src.startswith("file:") else os.path.abspath(src)
+    tag = hashlib.md5(place.encode()).hexdigest()[:10]
     name = os.path.basename(src) or "data"
     return f"{workspace(spark).rstrip('/')}/{name}-{tag}"
 
