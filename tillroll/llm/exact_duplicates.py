@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.skew import join_groups
+
 # Bits of one bitmap row, fixed by Spark's bitmap functions.
 BITMAP_BITS = 32768
 
@@ -59,7 +61,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     )
     compared = rows.where("repeated").select("doc_id", "digest")
     groups = compared.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = compared.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    repeated = join_groups(compared, groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
     return unique.unionByName(repeated).select(
         "doc_id",
         "keep_id",

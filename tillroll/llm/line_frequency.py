@@ -11,38 +11,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.skew import join_groups
+
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line with its white space made uniform and letters in lower case."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, SPACE, " "))))
+def line_key(source: Column, line: Column) -> Column:
+    """Hash of a host and a line, with white space made uniform and letters in lower case."""
+    return F.xxhash64(source.isNull(), source, F.lower(F.trim(F.regexp_replace(line, SPACE, " "))))
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, ``source``, ``document`` (hash of the text), ``line`` and ``words``."""
+    """Every line with a word: ``doc_id``, ``document`` (hash of the text), ``line`` (hash with the host) and ``words``."""
     return (
         documents.select("doc_id", "source", F.xxhash64("text").alias("document"), F.explode(F.split("text", "\n")).alias("raw"))
-        .select("doc_id", "source", "document", line_key(F.col("raw")).alias("line"), F.regexp_count("raw", F.lit(WORD)).alias("words"))
+        .select("doc_id", "document", line_key(F.col("source"), F.col("raw")).alias("line"), F.regexp_count("raw", F.lit(WORD)).alias("words"))
         .where("words > 0")
     )
 
 
 def frequent_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """``(source, line)`` found in more than ``limit`` distinct documents of the source.
+    """Each ``line`` found in more than ``limit`` distinct documents of its host.
 
     Exact copies of a document count once: they are a matter for deduplication.
     """
-    return lines.groupBy("source", "line").agg(F.count_distinct("document").alias("found")).where(F.col("found") > limit).select("source", "line")
+    return lines.groupBy("line").agg(F.count_distinct("document").alias("found")).where(F.col("found") > limit).select("line")
 
 
 def frequent_of(documents: DataFrame, limit: int) -> DataFrame:
     """Per ``doc_id`` with any: ``lost``, the words in its lines above the limit, and those ``lines``."""
     lines = document_lines(documents)
     return (
-        lines.alias("l")
-        .join(frequent_lines(lines, limit).alias("f"), F.expr("l.source <=> f.source and l.line = f.line"), "left_semi")
+        join_groups(lines, frequent_lines(lines, limit), "line", "left_semi")
         .groupBy("doc_id")
         .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("lines"))
     )
@@ -51,7 +52,7 @@ def frequent_of(documents: DataFrame, limit: int) -> DataFrame:
 def remove_frequent_lines(documents: DataFrame, limit: int = 50) -> DataFrame:
     """The documents with lines above the limit taken out of ``text``; all other columns stay."""
     rows = documents.select(F.struct("*").alias("row"))
-    kept = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("lines", line_key(line)))
+    kept = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("lines", line_key(F.col("row.source"), line)))
     return (
         rows.join(frequent_of(documents, limit), F.expr("row.doc_id <=> doc_id"), "left")
         .withColumn("row", F.when(F.col("lines").isNull(), F.col("row")).otherwise(F.col("row").withField("text", F.array_join(kept, "\n"))))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.skew import join_groups
 from tillroll.llm.tokens import WordHashes, words_of
 from tillroll.session import materialize
 
@@ -117,7 +118,7 @@ def band_keys(classes: DataFrame) -> DataFrame:
         ).alias("band"),
     )
     shared = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    return keys.join(shared, "band")
+    return join_groups(keys, shared, "band")
 
 
 def small_band_pairs(bands: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def large_band_pairs(bands: DataFrame, turn: int) -> DataFrame:
     large = bands.where(F.col("members") > SMALL).select("band", "id")
     draws = [F.min(F.struct(F.xxhash64("id", "band", F.lit(turn * CENTRES + i)), "id"))["id"] for i in range(CENTRES)]
     centres = large.groupBy("band").agg(F.array_distinct(F.array(*draws)).alias("centres"))
-    pairs = large.join(centres, "band").select("id", F.explode("centres").alias("centre")).where("id != centre")
+    pairs = join_groups(large, centres, "band").select("id", F.explode("centres").alias("centre")).where("id != centre")
     return (
         pairs.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("other"))
         .groupBy("id", "other")
