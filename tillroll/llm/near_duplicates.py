@@ -24,8 +24,6 @@ from tillroll.session import materialize
 
 BUCKETS = 200
 BAND = 5  # registers in a band; the 40 bands miss a pair at similarity 0.8 once in 8 million
-SMALL = 16  # a band shared by at most so many documents is compared pair by pair
-CENTRES = 3  # in a larger one, each document meets so many random members a round
 MANTISSA = 10
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -105,11 +103,8 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     )
 
 
-def band_keys(classes: DataFrame) -> DataFrame:
-    """``(band, id)`` for every band of every document that shares the band with another one.
-
-    ``members`` is the number of documents in the band.
-    """
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """``(band, id, members)`` for every band that a document shares with ``members - 1`` others."""
     step = 2 * BAND
     keys = classes.select(
         F.col("doc_id").alias("id"),
@@ -121,34 +116,31 @@ def band_keys(classes: DataFrame) -> DataFrame:
     return join_groups(keys, shared, "band")
 
 
-def small_band_pairs(bands: DataFrame) -> DataFrame:
-    """All pairs of documents within small bands, with the number of bands they share."""
-    small = bands.where(F.col("members") <= SMALL).select("band", "id")
-    return (
-        small.join(small.withColumnRenamed("id", "other"), "band")
-        .where("id > other")
-        .groupBy("id", "other")
-        .agg(F.count("*").alias("shared"))
-    )
-
-
-def large_band_pairs(bands: DataFrame, turn: int) -> DataFrame:
-    """Each document of a large band with a few members drawn anew in each turn.
+def drawn_pairs(bands: DataFrame, turn: int) -> DataFrame:
+    """Each document with one member of each of its bands, drawn anew in each turn.
 
-    The draw is a minimum of hashes, so it aggregates before the shuffle however large the
-    band, and the number of pairs grows with the band, not with its square.
+    ``shared`` is the number of bands that drew the pair. The draw is a minimum of hashes, so it
+    aggregates before the shuffle however large the band, and the number of pairs grows with
+    the band, not with its square. Similar documents share many bands and meet many members.
     """
-    large = bands.where(F.col("members") > SMALL).select("band", "id")
-    draws = [F.min(F.struct(F.xxhash64("id", "band", F.lit(turn * CENTRES + i)), "id"))["id"] for i in range(CENTRES)]
-    centres = large.groupBy("band").agg(F.array_distinct(F.array(*draws)).alias("centres"))
-    pairs = join_groups(large, centres, "band").select("id", F.explode("centres").alias("centre")).where("id != centre")
+    drawn = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id"))["id"]
+    pairs = join_groups(bands.select("band", "id"), bands.groupBy("band").agg(drawn.alias("centre")), "band")
     return (
-        pairs.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("other"))
+        pairs.where("id != centre")
+        .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("other"))
         .groupBy("id", "other")
         .agg(F.count("*").alias("shared"))
     )
 
 
+def open_bands(bands: DataFrame, group_of: DataFrame) -> DataFrame:
+    """The bands that hold several groups and have members that have not met yet."""
+    placed = bands.where("members > 2").join(group_of.toDF("id", "component"), "id", "left")
+    component = F.coalesce("component", "id")
+    several = placed.groupBy("band").agg(F.min(component).alias("a"), F.max(component).alias("b")).where("a != b")
+    return join_groups(placed.select("band", "id", "members"), several.select("band"), "band", "left_semi")
+
+
 def likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose registers do not rule out the threshold (five standard errors below it)."""
     least = threshold - 5 * (threshold * (1 - threshold) / BUCKETS) ** 0.5
@@ -168,9 +160,8 @@ def likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``percent`` of their union."""
-    texts = documents.groupBy("doc_id").agg(F.max(F.coalesce("text", F.lit(""))).alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -199,31 +190,37 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     id share its group.
 
     Documents with the same set count once. In every band that still holds several groups,
-    documents meet random members until a whole turn confirms no further link; pairs that are
+    documents meet other members until a whole turn confirms no further link; pairs that are
     already in one group need no check.
     """
     signed = materialize(signatures(documents, width))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("shape").agg(F.min(F.struct("doc_id", "registers")).alias("first"))
     classes = materialize(classes.select("shape", "first.*"))
-    bands = materialize(band_keys(classes.dropDuplicates(["doc_id"])))
-    group_of, links, turn = None, None, 0
+    bands = materialize(shared_bands(classes.dropDuplicates(["doc_id"])))
+    # Only documents that share a band are ever compared, so only their texts are shuffled again.
+    compared = documents.select("doc_id", "text").join(bands.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    texts = materialize(compared.dropDuplicates(["doc_id"]))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return materialize(confirmed(likely(pairs, classes, percent / 100), texts, width, percent))
+
+    # First only the closest partner of each document: most groups form at once.
+    pairs = materialize(drawn_pairs(bands, 0))
+    closest = F.max(F.struct("shared", "other"))["other"].alias("other")
+    links = links_among(pairs.groupBy("id").agg(closest))
+    group_of, turn = connected_components(links), 0
     while True:
-        pairs = large_band_pairs(bands, turn)
-        if turn == 0:
-            pairs = pairs.unionByName(small_band_pairs(bands))
-            # First only the closest earlier partner of each document: most groups form at once.
-            pairs = materialize(pairs)
-            best = pairs.groupBy("id").agg(F.min(F.struct(-F.col("shared"), F.col("other").alias("other")))["other"].alias("other"))
-            links = materialize(confirmed(likely(best, classes, percent / 100), documents, width, percent))
-            group_of = connected_components(links)
-        apart = across(pairs, group_of)
-        found = materialize(confirmed(likely(apart, classes, percent / 100), documents, width, percent))
-        if found.isEmpty():
+        found = links_among(across(pairs, group_of))
+        settled = found.isEmpty()
+        if settled and turn:
             break
-        links = links.unionByName(found)
-        group_of = connected_components(links)
+        if not settled:
+            links = links.unionByName(found)
+            group_of = connected_components(links)
         turn += 1
+        bands = materialize(open_bands(bands, group_of))
+        pairs = materialize(drawn_pairs(bands, turn))
     first = classes.select("shape", F.col("doc_id").alias("node"))
     return (
         signed.join(first, "shape", "left")

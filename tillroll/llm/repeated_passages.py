@@ -23,7 +23,7 @@ from tillroll.llm.skew import join_groups
 
 LENGTH = 100  # bytes; 64 to 128
 SHORT = 16
-ANCHOR_BITS = 1 << 29  # size of the anchor filter: 64 MB at any corpus size
+ANCHOR_BITS = 1 << 28  # size of the anchor filter: 32 MB at any corpus size
 BLOCK_BYTES = 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -206,18 +206,17 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left = [without_runs(t.encode("utf-8", "surrogatepass"), r) for t, r in zip(batch["text"], batch["runs"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(t.encode("utf-8", "surrogatepass")) for t in batch["text"]], "n_spans": [n for _, n in left], "kept": [k for k, _ in left]})
+            texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
+            left = [(t, 0) if r is None else without_runs(t, r) for t, r in zip(texts, batch["runs"])]
+            kept, spans = [k for k, _ in left], [n for _, n in left]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": list(map(len, texts)), "n_spans": spans, "kept": kept})
 
     runs = repeats(texts).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    joined = texts.join(runs, "doc_id", "left")
-    size = F.octet_length("text").cast("bigint").alias("n_bytes")
-    touched = joined.where("runs is not null").mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_spans bigint, kept binary")
-    whole = joined.where("runs is null").select("doc_id", size, F.lit(0).cast("bigint").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
+    first = texts.join(runs, "doc_id", "left").mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_spans bigint, kept binary")
     long = F.octet_length("text") >= LENGTH
     again = join_groups(copies.select("doc_id", "digest", "text"), firsts.select("digest", "first_id"), "digest").where("doc_id != first_id")
-    again = again.select("doc_id", size, long.cast("bigint").alias("n_spans"), F.when(long, F.lit(b"")).otherwise(F.col("text").cast("binary")).alias("kept"))
-    return touched.unionByName(whole).unionByName(again)
+    again = again.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), long.cast("bigint").alias("n_spans"), F.when(long, F.lit(b"")).otherwise(F.col("text").cast("binary")).alias("kept"))
+    return first.unionByName(again)
 
 
 def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
