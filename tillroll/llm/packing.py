@@ -13,6 +13,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +25,36 @@ from tillroll.session import materialize
 
 LENGTH = 4096
 END_OF_TEXT = 1
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 800_000
 PIECES_PER_TASK = 1_000_000
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 @cache
-def tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the words it has encoded, kept for all tasks of a worker process."""
+    return Tokenizer.from_file(path), {}
 
 
-def token_bytes(texts: list[str], path: str, known: dict[str, bytes]) -> Iterator[bytes]:
+def lowered(text: str) -> str:
+    """The text in lower case where the tokenizer would read the same, so that more words are known."""
+    plain = is_normalized("NFC", text) and not any(c in text for c in ("\u0130", "\u03a3", "<|"))
+    return text.lower() if plain else text
+
+
+def token_bytes(texts: list[str], path: str) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit numbers.
 
-    The tokenizer never joins characters across a space or line break, so each stretch between
-    them is encoded once and looked up afterwards.
+    The tokenizer ignores case and never joins characters across a space or line break, so each
+    stretch between them is encoded once and looked up afterwards.
     """
-    split = [text.replace("\n", " ").split(" ") for text in texts]
+    encoder, known = tokenizer(path)
+    split = [lowered(text).replace("\n", " ").split(" ") for text in texts]
     if new := list({word for words in split for word in words if word not in known}):
         if len(known) + len(new) > MAX_CACHED_WORDS:
             known.clear()
             new = list({word for words in split for word in words})
-        encoded = tokenizer(path).encode_batch_fast(new, add_special_tokens=False)
+        encoded = encoder.encode_batch_fast(new, add_special_tokens=False)
         known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
     for words in split:
         yield b"".join(map(known.__getitem__, words))
@@ -65,12 +74,11 @@ def tokenised(documents: DataFrame, tokenizer_file: str | None = None, length: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known: dict[str, bytes] = {}
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 columns: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids")}
-                ids_of = token_bytes(batch.column("text").to_pylist(), path, known)
+                ids_of = token_bytes(batch.column("text").to_pylist(), path)
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), step)):
@@ -118,10 +126,8 @@ def best_pair(counts: np.ndarray, fits: np.ndarray, gap: int) -> int:
     if len(least) > 2 and least.sum() <= gap:
         return gap
     other = np.searchsorted(fits, gap - fits, side="right") - 1
-    own = (other >= 0) & (fits[other] == fits) & (counts[fits] < 2)
-    sums = np.where((other >= 0) & ~own, fits + fits[other], 0)
-    lower = np.where(own & (other > 0), fits + fits[other - 1], 0)
-    return int(max(sums.max(initial=0), lower.max(initial=0)))
+    other -= (other >= 0) & (fits[other] == fits) & (counts[fits] < 2)  # a single piece is no pair
+    return int(np.where(other >= 0, fits + fits[other], 0).max())
 
 
 def best_fit(counts: np.ndarray, room: int) -> list[tuple[dict[int, int], int]]:
