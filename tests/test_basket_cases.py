@@ -95,7 +95,15 @@ def test_basket_matrix(spark):
     assert m == {0: (True, True), 1: (False, True), 2: (False, False)}
 
 
-def test_too_large_itemsets_fail_clearly(spark):
-    b = bk.build_baskets(lines(spark, [[1, 2, 3, 4]] * 10))
-    with pytest.raises(ValueError, match="items"):
-        bk.frequent_itemsets(b, 0.5, max_size=3)
+def test_a_frequent_set_of_many_items_gives_every_subset(spark):
+    b = bk.build_baskets(lines(spark, [list(range(1, 18))] * 3))
+    assert bk.frequent_itemsets(b, 0.5).count() == 2**17 - 1
+
+
+def test_consequents_of_several_items(spark):
+    b = bk.build_baskets(lines(spark, [[1, 2, 3, 4]] * 4 + [[1]] * 4))
+    rules = bk.association_rules(bk.frequent_itemsets(b, 0.4), 8, 0.9).collect()
+    found = {(tuple(r.antecedents), tuple(r.consequents)) for r in rules}
+    subsets = [tuple(x for i, x in enumerate((1, 2, 3, 4)) if m >> i & 1) for m in range(1, 16)]
+    expected = {(a, c) for a in subsets for c in subsets if not set(a) & set(c) and a != (1,)}
+    assert found == expected

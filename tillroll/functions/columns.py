@@ -20,11 +20,12 @@ def iso_date(c: str | Column) -> Column:
     surrounding spaces) or a date that does not exist (``2025-02-29``) gives
     null, so callers can route such rows to a rejected set instead of failing
     the job. The cast parses strictly; writing the date back and comparing
-    with the text rejects every other spelling.
+    with the text rejects every other spelling, and the length rejects years
+    with a sign or more than four digits.
     """
     text = col_of(c)
     parsed = text.try_cast(T.DateType())
-    return F.when(parsed.cast(T.StringType()) == text, parsed)
+    return F.when((F.length(text) == 10) & (parsed.cast(T.StringType()) == text), parsed)
 
 
 def is_iso_date(c: str | Column) -> Column:

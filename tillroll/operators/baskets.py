@@ -3,8 +3,8 @@ association rules with multi-item consequents, top rules and the product graph."
 
 from __future__ import annotations
 
-import logging
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 
 from tillroll.session import materialize
 
-log = logging.getLogger(__name__)
-
 
 def build_baskets(lines: DataFrame, basket_col: str = "receipt_id", item_col: str = "product_id") -> DataFrame:
     """(receipt_id, items): the distinct non-null products of each receipt, ascending.
@@ -28,6 +26,13 @@ def build_baskets(lines: DataFrame, basket_col: str = "receipt_id", item_col: st
     )
 
 
+def frequent_items(baskets: DataFrame, min_support: float) -> DataFrame:
+    """The products in at least ``min_support`` of the baskets, by a plain count."""
+    n = baskets.select(F.count(F.lit(1))).scalar()
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    return counts.filter(_at_least(F.col("baskets"), min_support, n)).select("item")
+
+
 def basket_matrix(baskets: DataFrame, items: list[int]) -> DataFrame:
     """Receipt x product booleans over a caller-given product list: one column
     ``product_<id>`` per product, true when the receipt holds it."""
@@ -42,15 +47,13 @@ def _at_least(count: Column, share: float, total: Column) -> Column:
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float = 0.01, max_size: int = 16, partitions: int | None = None
+    baskets: DataFrame, min_support: float = 0.01, partitions: int | None = None
 ) -> DataFrame:
     """(itemset, baskets, support) for every product set in at least ``min_support``
     of the baskets, of any size, decided exactly.
 
     FP-Growth mines a hair below the threshold so float rounding cannot drop a
     set that sits exactly on it; the exact count test then keeps the right ones.
-    Raises if a frequent set has more than ``max_size`` items, since its rules
-    would number 2^size.
     """
     n = baskets.select(F.count(F.lit(1))).scalar()
     fp = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0)
@@ -62,17 +65,11 @@ def frequent_itemsets(
     )
     # FP-Growth's itemsets are recomputed on every use; the rule joins read
     # them several times, so they are computed once and saved.
-    result = materialize(
+    return materialize(
         found.filter(_at_least(F.col("baskets"), min_support, n)).select(
             "itemset", "baskets", (F.col("baskets") / n.cast("double")).alias("support")
         )
     )
-    largest = result.agg(F.max(F.size("itemset"))).first()[0] or 0
-    if largest > max_size:
-        raise ValueError(
-            f"a frequent itemset has {largest} items (limit {max_size}); raise min_support or max_size"
-        )
-    return result
 
 
 def association_rules(itemsets: DataFrame, n_baskets: Column | int, min_confidence: float = 0.1) -> DataFrame:
@@ -80,25 +77,35 @@ def association_rules(itemsets: DataFrame, n_baskets: Column | int, min_confiden
 
     support = n(S)/n, confidence = n(S)/n(A) (kept when >= min_confidence,
     exactly), lift = n(S)*n / (n(A)*n(C)), so a rule and its mirror tie exactly.
-    Each itemset is split by the bit masks 1 .. 2^k-2; both sides are looked up
-    with equi-joins on the sorted item arrays.
+
+    Consequents grow one item at a time, in ascending order. Moving an item from A to C can
+    only lower the confidence, so a rule below the threshold is not grown further and no
+    itemset is ever expanded into all its splits.
     """
     n = n_baskets if isinstance(n_baskets, Column) else F.lit(n_baskets)
-    multi = itemsets.filter(F.size("itemset") >= 2)
-    splits = multi.select(
-        "itemset",
-        F.col("baskets").alias("n_s"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(1L, size(itemset)) - 2"))).alias("mask"),
-    ).select(
-        F.expr("filter(itemset, (x, i) -> ((mask >> i) & 1) = 1)").alias("antecedents"),
-        F.expr("filter(itemset, (x, i) -> ((mask >> i) & 1) = 0)").alias("consequents"),
-        "n_s",
-    )
     counts = itemsets.select("itemset", "baskets")
-    rules = splits.join(
-        counts.select(F.col("itemset").alias("antecedents"), F.col("baskets").alias("n_a")), "antecedents"
-    ).join(counts.select(F.col("itemset").alias("consequents"), F.col("baskets").alias("n_c")), "consequents")
-    return rules.filter(_at_least(F.col("n_s"), min_confidence, F.col("n_a"))).select(
+    antecedent_counts = counts.toDF("antecedents", "n_a")
+    grown = itemsets.filter(F.size("itemset") >= 2).select(
+        F.col("itemset").alias("antecedents"), F.expr("cast(array() as array<bigint>)").alias("consequents"), F.col("baskets").alias("n_s")
+    )
+    levels = []
+    for _ in range((itemsets.agg(F.max(F.size("itemset"))).first()[0] or 0) - 1):
+        moved = grown.filter(F.size("antecedents") >= 2).select(
+            "antecedents", "consequents", "n_s", F.explode("antecedents").alias("item")
+        )
+        ascending = (F.size("consequents") == 0) | (F.col("item") > F.element_at(F.col("consequents"), F.greatest(F.size("consequents"), F.lit(1))))
+        moved = moved.filter(F.coalesce(ascending, F.lit(True))).select(
+            F.array_remove("antecedents", F.col("item")).alias("antecedents"), F.array_append("consequents", F.col("item")).alias("consequents"), "n_s"
+        )
+        confident = moved.join(antecedent_counts, "antecedents").filter(_at_least(F.col("n_s"), min_confidence, F.col("n_a")))
+        levels.append(materialize(confident))
+        if levels[-1].isEmpty():
+            break
+        grown = levels[-1].drop("n_a")
+    if not levels:
+        levels = [grown.join(antecedent_counts, "antecedents")]
+    rules = reduce(DataFrame.unionByName, levels).join(counts.toDF("consequents", "n_c"), "consequents")
+    return rules.select(
         "antecedents",
         "consequents",
         (F.col("n_s") / n.cast("double")).alias("support"),

@@ -125,7 +125,7 @@ def _moments(stacked: DataFrame) -> DataFrame:
 
 def _all_columns(columns: list[str], stats: DataFrame) -> DataFrame:
     names = stats.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(stats, "column_name", "left")
+    return names.join(stats, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("bigint")))
 
 
 def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tillroll.operators import baskets as bk
 from tillroll.operators.cleaning import clean_products
 from tillroll.session import dataset_dir
-from tillroll.sources.files import csv_scan, csv_sink, json_sink
+from tillroll.sources.files import csv_scan, csv_sink, json_sink, path_exists
 from tillroll.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,7 @@ def basket_matrix(spark: SparkSession, source_dir: str, items: list[int] | None
     their own (at most 1 / min_support columns)."""
     baskets = _baskets(spark, source_dir)
     if items is None:
-        singles = bk.frequent_itemsets(baskets, MIN_SUPPORT).filter(F.size("itemset") == 1)
-        items = sorted(r[0][0] for r in singles.select("itemset").collect())
+        items = sorted(r.item for r in bk.frequent_items(baskets, MIN_SUPPORT).collect())
     return bk.basket_matrix(baskets, items)
 
 
@@ -95,13 +94,10 @@ def read_stored_rules(spark: SparkSession, path: str) -> DataFrame:
 def serve_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """The basket route: the stored top rules read back and published as JSON records."""
     path = rules_path(spark, source_dir)
-    try:
-        stored = read_stored_rules(spark, path)
-        stored.first()
-    except Exception:
+    if not path_exists(spark, path):
         log.info("no stored rules at %s; running the basket job first", path)
         mine_basket_rules(spark, source_dir)
-        stored = read_stored_rules(spark, path)
+    stored = read_stored_rules(spark, path)
     json_sink(stored, _out(spark, source_dir, "routes", "market-basket"), single_file=True)
     return stored
 

@@ -18,7 +18,7 @@ from tillroll.operators.quality import null_profile
 from tillroll.plans.star import STAR_SCHEMA_SQL, StarSchema, published_warehouse, star_from_source
 from tillroll.schemas import CHURN_DATASET, CHURN_FEATURES
 from tillroll.session import dataset_dir, materialize
-from tillroll.sources.files import csv_scan, csv_sink, json_scan, json_sink
+from tillroll.sources.files import csv_scan, csv_sink, json_scan, json_sink, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -219,6 +219,8 @@ def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn probability and class of every hold-out customer from the fitted logistic model."""
     dataset = churn_dataset(spark, source_dir).persist()
     rows, scaler = _scaled(dataset)
+    if rows.filter(F.col("split") == "train").isEmpty():
+        return spark.createDataFrame([], "customer_id bigint, customer_age int, label int, probability double, prediction int")
     return _holdout(rows, _fit_logistic(rows, scaler))
 
 
@@ -283,14 +285,15 @@ def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_churn_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The saved scaler + logistic artifact; trains it first if none was saved yet."""
+    """The saved scaler + logistic artifact; trains it first only if none was saved yet.
+
+    A model that exists but cannot be read raises and is left as it is.
+    """
     path = model_path(spark, source_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         log.info("no churn model at %s; running the training job first", path)
         train_churn_logistic(spark, source_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def scores_path(spark: SparkSession, source_dir: str) -> str:
@@ -307,11 +310,14 @@ def score_customers(features: DataFrame, model: PipelineModel) -> DataFrame:
 
 def score_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every buyer of the warehouse fact with the saved model and publish the
-    scores as JSON records; returns the published rows."""
-    model = load_churn_model(spark, source_dir)
+    scores as JSON records; returns the published rows. Without buyers there is nothing
+    to score, and no model is needed."""
     features = ft.scoring_features(published_warehouse(spark, source_dir)["fact_sales"])
     path = scores_path(spark, source_dir)
-    json_sink(score_customers(features, model), path)
+    if features.isEmpty():
+        json_sink(spark.createDataFrame([], SCORES_SCHEMA), path)
+    else:
+        json_sink(score_customers(features, load_churn_model(spark, source_dir)), path)
     return json_scan(spark, path, SCORES_SCHEMA)
 
 

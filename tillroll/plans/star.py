@@ -10,7 +10,6 @@ import time
 import uuid
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from tillroll.operators.cleaning import clean_customers, clean_products, clean_t
 from tillroll.operators.loading import accept_customers, accept_products, accept_sales
 from tillroll.schemas import WAREHOUSE_SCHEMAS
 from tillroll.session import dataset_dir
-from tillroll.sources.raw import RawTables
+from tillroll.sources.files import path_exists
+from tillroll.sources.raw import RawTables, raw_path
 
 
 class StarSchema(NamedTuple):
@@ -70,7 +70,7 @@ def star_from_source(spark: SparkSession, source_dir: str) -> StarSchema:
 WAREHOUSE_TABLES = ("dim_product", "dim_customer", "fact_sales", "quarantine")
 
 
-def load_star_schema(star: StarSchema, warehouse_dir: str) -> dict[str, str]:
+def load_star_schema(star: StarSchema, warehouse_dir: str, inputs: str = "") -> dict[str, str]:
     """Full refresh: write all tables of a new snapshot, then publish it at once.
 
     All three inputs are validated before any table is written: the verdicts
@@ -91,13 +91,20 @@ def load_star_schema(star: StarSchema, warehouse_dir: str) -> dict[str, str]:
     star.fact_sales.write.mode("overwrite").parquet(paths["fact_sales"])
     star.rejections.write.mode("overwrite").parquet(paths["quarantine"])
     verdicts.unpersist()
-    _publish(spark, warehouse_dir, snapshot)
+    _publish(spark, warehouse_dir, snapshot, inputs)
     return paths
 
 
-def _publish(spark: SparkSession, warehouse_dir: str, snapshot: str) -> None:
+def input_state(spark: SparkSession, source_dir: str) -> str:
+    """A checksum of the names, sizes and times of the raw files; their content is not read."""
+    paths = [raw_path(source_dir, t) for t in ("raw_products", "raw_customers", "raw_transactions")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+
+def _publish(spark: SparkSession, warehouse_dir: str, snapshot: str, inputs: str) -> None:
     pointer = f"{warehouse_dir.rstrip('/')}/_current"
-    spark.createDataFrame([(snapshot,)], "snapshot string").coalesce(1).write.mode("overwrite").json(pointer)
+    spark.createDataFrame([(snapshot, inputs)], "snapshot string, inputs string").coalesce(1).write.mode("overwrite").json(pointer)
 
 
 def current_snapshot(spark: SparkSession, warehouse_dir: str) -> str:
@@ -118,15 +125,16 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> dict[str, DataFrame]:
-    """The published warehouse of a source folder, refreshing it first when asked
-    to or when nothing has been published yet."""
+    """The published warehouse of a source folder, refreshing it first when asked to,
+    when nothing has been published yet or when the raw files have changed since."""
     target = warehouse_dir(spark, source_dir)
-    if not refresh:
-        try:
+    inputs = input_state(spark, source_dir)
+    pointer = f"{target}/_current"
+    if not refresh and path_exists(spark, pointer):
+        published = spark.read.schema("inputs string").json(pointer).first()
+        if published and published.inputs == inputs:
             return read_warehouse(spark, target)
-        except (AnalysisException, FileNotFoundError):
-            pass
-    load_star_schema(star_from_source(spark, source_dir), target)
+    load_star_schema(star_from_source(spark, source_dir), target, inputs)
     return read_warehouse(spark, target)
 
 
