@@ -23,7 +23,7 @@ class Crf:
     def scores(self, features: list[list[str]]) -> np.ndarray:
         """Label scores of each element; features that training never saw count nothing."""
         known = [[self.rows[f] for f in own if f in self.rows] for own in features]
-        return np.array([self.weights[k].sum(axis=0) for k in known]).reshape(len(features), -1)
+        return np.array([self.weights[k].sum(axis=0) for k in known]).reshape(len(features), len(self.steps))
 
     def decode(self, scores: list[np.ndarray]) -> list[np.ndarray]:
         """The best labels of each sequence (Viterbi), all sequences stepping together."""

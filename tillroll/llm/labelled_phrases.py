@@ -20,7 +20,7 @@ TEMPLATES = (
     "passport {account}", "tax id {account}", "insurance number {account}",
     "password={secret}", "password: {secret}", "passwd={secret}", "token={secret}", "api_key = {secret}", 'secret: {secret}', "with {secret} in", "the key {secret}.", "{secret}",
     "version {plain}", "Version {plain}", "License, Version {plain}.", "in {plain}", "about {plain} people", "costs {plain} euros", "on page {plain}",
-    "the name of the", "at this address the", "the contact was", "called it a", "lives in the", "a password is", "signed the", "{plain}", "number {plain}", "by {plain} and",
+    "the name of the", "at this address the", "the contact was", "called it a", "lives in the", "a password is", "signed the", "{plain}", "number {plain}", "{plain} {plain} {plain} {plain}", "{plain} {plain} and {plain}", "by {plain} and",
 )
 FIRST = ("Ana", "Boris", "Chloe", "Dario", "Elif", "Femke", "Goran", "Hana", "Ivo", "Jana", "Kofi", "Lena", "Mirek", "Nadia", "Otto", "Petra")
 LAST = ("Adler", "Bravo", "Cerny", "Dubois", "Eriksen", "Fontana", "Grau", "Horvat", "Iversen", "Jansen", "Keller", "Lopez", "Moreau", "Novak")
