@@ -146,7 +146,12 @@ def field_spans(texts: list[str], model: crf.Crf) -> list[list[tuple[str, int, i
                 else:
                     found[i].append((KINDS[label - 1], start, end))
             previous = label if start < end else 0
-    return found
+    # Names of people and places have a capital letter.
+    proper = KINDS[:2]
+    return [
+        [(k, a, b) for k, a, b in own if k not in proper or any(map(str.isupper, text[a:b]))]
+        for text, own in zip(texts, found)
+    ]
 
 
 def all_spans(texts: list[str], model: crf.Crf) -> list[list[tuple[str, int, int]]]:
