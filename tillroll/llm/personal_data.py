@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,7 +188,7 @@ def redact(documents: DataFrame, model: crf.Crf | None = None) -> DataFrame:
     model = model or default_model()
 
     @F.pandas_udf("string")
-    def cleaned(batches: Iterator) -> Iterator:
+    def cleaned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = batch.tolist()
             out = []
@@ -198,7 +199,7 @@ def redact(documents: DataFrame, model: crf.Crf | None = None) -> DataFrame:
                         parts += [text[at:start], f"<{kind}>"]
                     at = max(at, end)
                 out.append("".join([*parts, text[at:]]))
-            yield type(batch)(out, dtype=object)
+            yield pd.Series(out, dtype=object)
 
     return documents.withColumn("text", cleaned(F.coalesce("text", F.lit(""))))
 
@@ -208,6 +209,10 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def counted(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document.
 
@@ -217,5 +222,5 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     found = find(spark.read.parquet(f"{source_dir}/documents.parquet"))
     base = F.filter("spans", lambda s: s["kind"].isin(*PATTERN_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    counts = [counted(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
