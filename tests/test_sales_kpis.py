@@ -18,6 +18,8 @@ CASES = [
     ("top_products_by_region_year", sales.top_products_by_region_year, sales.TOP_PRODUCTS_BY_REGION_YEAR_SQL),
     ("revenue_by_category", sales.revenue_by_category, sales.REVENUE_BY_CATEGORY_SQL),
     ("revenue_by_segment", sales.revenue_by_segment, sales.REVENUE_BY_SEGMENT_SQL),
+    ("repeat_purchase_rate", sales.repeat_purchase_rate, sales.REPEAT_PURCHASE_RATE_SQL),
+    ("cohort_retention", sales.cohort_retention, sales.COHORT_RETENTION_SQL),
 ]
 
 

@@ -203,3 +203,43 @@ def revenue_by_attribute(fact: DataFrame, dimension: DataFrame, key: str, attrib
         )
         .orderBy(F.desc("revenue"), F.asc(attribute))
     )
+
+
+def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
+    """Per month of sale: buyers, those with two or more sales in that month, and their share."""
+    buyers = _ym(fact).groupBy("year", "month", "customer_id").agg(_count().alias("sales"))
+    repeat = F.count_if(F.col("sales") > 1)
+    return buyers.groupBy("year", "month").agg(
+        _count().alias("buyers"), repeat.alias("repeat_buyers"), (repeat / _count()).alias("repeat_rate")
+    )
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many buyers of each first-purchase month buy again in each later month.
+
+    Every later month up to the latest sale has a row, also when nobody returned. Each customer
+    is first reduced to the months it bought in, so a heavy buyer weighs no more than others.
+    """
+    month = F.trunc("transaction_date", "month").alias("bought")
+    active = fact.select("customer_id", month).distinct()
+    first = F.min("bought").over(Window.partitionBy("customer_id"))
+    returned = active.withColumn("cohort", first).groupBy("cohort", "bought").agg(_count().alias("returning_buyers"))
+    # One row per cohort from here on, at most one per calendar month.
+    cohorts = returned.groupBy("cohort").agg(
+        F.max(F.when(F.col("bought") == F.col("cohort"), F.col("returning_buyers"))).alias("cohort_buyers"),
+        F.max("bought").alias("last"),
+    )
+    latest = cohorts.withColumn("latest", F.max("last").over(Window.partitionBy())).where("cohort < latest")
+    later = latest.select(
+        "cohort", "cohort_buyers", F.explode(F.expr("sequence(add_months(cohort, 1), latest, interval 1 month)")).alias("bought")
+    )
+    returning = F.coalesce("returning_buyers", F.lit(0).cast("bigint"))
+    return later.join(returned, ["cohort", "bought"], "left").select(
+        F.year("cohort").alias("cohort_year"),
+        F.month("cohort").alias("cohort_month"),
+        F.year("bought").alias("year"),
+        F.month("bought").alias("month"),
+        "cohort_buyers",
+        returning.alias("returning_buyers"),
+        (returning / F.col("cohort_buyers")).alias("retention"),
+    )

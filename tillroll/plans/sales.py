@@ -185,3 +185,45 @@ SELECT c.segment, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(co
 FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
 GROUP BY c.segment ORDER BY revenue DESC, c.segment
 """
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the share of buyers with two or more accepted sales in it."""
+    return kpis.repeat_purchase_rate(star_from_source(spark, source_dir).fact_sales)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase month's buyers who buy again in each later month."""
+    return kpis.cohort_retention(star_from_source(spark, source_dir).fact_sales)
+
+
+REPEAT_PURCHASE_RATE_SQL = STAR_SCHEMA_SQL + """
+, buyers AS (
+    SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+           customer_id, count(*) AS sales
+    FROM fact_sales GROUP BY 1, 2, 3
+)
+SELECT year, month, count(*) AS buyers, count(*) FILTER (sales > 1) AS repeat_buyers,
+       count(*) FILTER (sales > 1) / count(*) AS repeat_rate
+FROM buyers GROUP BY year, month
+"""
+
+COHORT_RETENTION_SQL = STAR_SCHEMA_SQL + """
+, active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS bought FROM fact_sales
+), firsts AS (
+    SELECT customer_id, min(bought) AS cohort FROM active GROUP BY customer_id
+), cohorts AS (
+    SELECT cohort, count(*) AS buyers FROM firsts GROUP BY cohort
+), months AS (
+    SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 MONTH)) AS DATE) AS bought FROM active
+), returned AS (
+    SELECT cohort, bought, count(*) AS buyers FROM active JOIN firsts USING (customer_id) GROUP BY 1, 2
+)
+SELECT CAST(year(c.cohort) AS INTEGER) AS cohort_year, CAST(month(c.cohort) AS INTEGER) AS cohort_month,
+       CAST(year(m.bought) AS INTEGER) AS year, CAST(month(m.bought) AS INTEGER) AS month,
+       c.buyers AS cohort_buyers, coalesce(r.buyers, 0) AS returning_buyers,
+       coalesce(r.buyers, 0) / c.buyers AS retention
+FROM cohorts c JOIN months m ON m.bought > c.cohort
+LEFT JOIN returned r ON r.cohort = c.cohort AND r.bought = m.bought
+"""
