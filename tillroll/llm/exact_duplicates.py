@@ -7,7 +7,7 @@ are certainly unique and pass straight through. Everything is built from SQL fun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.skew import join_groups
@@ -17,14 +17,20 @@ BITMAP_BITS = 32768
 
 
 def marked_cells(cells: DataFrame) -> DataFrame:
-    """Bitmap rows ``(part, bits)`` of the values that column ``cell`` holds at least twice."""
-    return (
-        cells.groupBy("cell")
-        .agg(F.count("*").alias("hits"))
-        .where("hits > 1")
-        .groupBy(F.expr(f"cell div {BITMAP_BITS}").alias("part"))
-        .agg(F.bitmap_construct_agg(F.expr(f"cell % {BITMAP_BITS}")).alias("bits"))
-    )
+    """Bitmap rows of the values that column ``cell`` holds at least twice."""
+    return bitmap_rows(cells.groupBy("cell").agg(F.count("*").alias("hits")).where("hits > 1"))
+
+
+def bitmap_rows(cells: DataFrame) -> DataFrame:
+    """``(part, bits)`` with a bit set for every value of column ``cell``."""
+    part = F.expr(f"cell div {BITMAP_BITS}").alias("part")
+    return cells.groupBy(part).agg(F.bitmap_construct_agg(F.expr(f"cell % {BITMAP_BITS}")).alias("bits"))
+
+
+def in_bitmap() -> Column:
+    """Whether the bit of column ``cell`` is set in column ``bits``, the bitmap row of its part."""
+    byte = F.conv(F.hex(F.expr(f"substring(bits, cast(cell % {BITMAP_BITS} div 8 as int) + 1, 1)")), 16, 10)
+    return F.getbit(byte.cast("bigint"), F.expr("cast(cell % 8 as int)")) == 1
 
 
 def filtered(documents: DataFrame, filter_bits: int = 1 << 28) -> DataFrame:
@@ -38,11 +44,10 @@ def filtered(documents: DataFrame, filter_bits: int = 1 << 28) -> DataFrame:
         "digest", F.sha2(F.coalesce("row.text", F.lit("")).cast("binary"), 256)
     )
     hashed = hashed.withColumn("cell", F.conv(F.substring("digest", 1, 15), 16, 10).cast("bigint") % filter_bits)
-    byte = F.conv(F.hex(F.expr(f"substring(bits, cast(cell % {BITMAP_BITS} div 8 as int) + 1, 1)")), 16, 10)
     return (
         hashed.withColumn("part", F.expr(f"cell div {BITMAP_BITS}"))
         .join(F.broadcast(marked_cells(hashed.select("cell"))), "part", "left")
-        .withColumn("repeated", F.coalesce(F.getbit(byte.cast("bigint"), F.expr("cast(cell % 8 as int)")) == 1, F.lit(False)))
+        .withColumn("repeated", F.coalesce(in_bitmap(), F.lit(False)))
         .select("row", "digest", "repeated")
     )
 

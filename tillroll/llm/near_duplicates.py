@@ -1,23 +1,25 @@
 """Near-duplicate documents by HyperMinHash signatures.
 
-A document is the set of its distinct word shingles. Each shingle is hashed once; part of the
-hash picks a bucket and the bucket keeps its smallest remaining hash as a 16-bit register:
+A document is the set of its distinct word shingles. Each shingle is hashed once; the high end
+of the hash picks a bucket and the bucket keeps its smallest remaining hash as a 16-bit register:
 the number of leading zeros and the mantissa bits after them. Runs of registers are banding
-keys. Documents that share a band are compared by their registers, corrected for registers
-that agree by chance, and every link is then confirmed on the full shingle sets.
+keys. Documents that share a band are compared by the last four bits of their registers,
+corrected for those that agree by chance, and every link is then confirmed on the full shingle
+sets. Only texts that this last check needs are shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.exact_duplicates import BITMAP_BITS, bitmap_rows, in_bitmap
 from tillroll.llm.skew import join_groups
 from tillroll.llm.tokens import WordHashes, words_of
 from tillroll.session import materialize
@@ -25,7 +27,11 @@ from tillroll.session import materialize
 BUCKETS = 200
 BAND = 5  # registers in a band; the 40 bands miss a pair at similarity 0.8 once in 8 million
 MANTISSA = 10
-EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+MARGIN = 0.2  # seven standard errors of an estimate from the registers
+FILTER_BITS = 1 << 28  # most bits of the filter of wanted ids: 32 MB at any corpus size
+EDGES = np.array([(i << 64) // BUCKETS for i in range(BUCKETS)], np.uint64)
+# For each bucket, the order in which it looks for a filled one when it is empty.
+LOOKUP = np.random.default_rng(5).permuted(np.tile(np.arange(BUCKETS), (BUCKETS, 1)), axis=1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -52,54 +58,57 @@ def shingle_set(text: str, width: int, hashes: WordHashes) -> np.ndarray:
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The compressed bucket minima of a non-empty set, as 16-bit numbers.
+    """The compressed bucket minima of a non-empty sorted set, as 16-bit numbers.
 
-    An empty bucket borrows from the next filled one, so short texts can be banded too.
+    An empty bucket takes the register of another one, drawn in the same order for every
+    document, so that short texts agree in as many registers as their similarity says.
     """
-    hashes = mixed(shingles)
-    bucket = ((hashes >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int64)
-    rest = mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(12)  # 52 bits, exact as doubles
-    order = np.lexsort((rest, bucket))
-    bucket, rest = bucket[order], rest[order]
-    first = np.append(True, bucket[1:] != bucket[:-1])
-    filled, least = bucket[first], rest[first]
+    first = np.searchsorted(shingles, EDGES)
+    filled = np.diff(first, append=len(shingles)) > 0
+    least = (shingles[np.minimum(first, len(shingles) - 1)] - EDGES) >> np.uint64(5)  # 52 bits, exact as doubles
     mantissa, exponent = np.frexp(least.astype(np.float64) + 1.0)
-    zeros = np.minimum(53 - exponent, 62).astype(np.uint16)
+    zeros = np.clip(53 - exponent, 0, 62).astype(np.uint16)
     bits = ((mantissa - 0.5) * (2 << MANTISSA)).astype(np.uint16)
     packed = (zeros << np.uint16(MANTISSA)) | bits
-    source = np.searchsorted(filled, np.arange(BUCKETS)) % len(filled)
-    return packed[source]
+    empty = np.flatnonzero(~filled)
+    packed[empty] = packed[LOOKUP[empty, filled[LOOKUP[empty]].argmax(axis=1)]]
+    return packed
+
+
+def sketch(packed: np.ndarray) -> np.ndarray:
+    """The last four mantissa bits of each register, two registers in a byte."""
+    last = (packed & np.uint16(15)).astype(np.uint8)
+    return last[::2] | (last[1::2] << np.uint8(4))
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from two rows of registers, less the agreements due to chance.
+    """Jaccard similarity from two rows of sketches, less the agreements due to chance.
 
-    Two different minima agree when their leading zeros and mantissa bits coincide; over all
-    zero counts that happens with probability of about a third in 2 to the mantissa bits.
+    Two different minima agree in their last four bits once in 16 times.
     """
-    chance = 1.0 / (3 << MANTISSA)
-    equal = (a == b).mean(axis=1)
-    return np.clip((equal - chance) / (1.0 - chance), 0.0, 1.0)
+    apart = a ^ b
+    equal = ((apart & 15 == 0).mean(axis=1) + (apart >> 4 == 0).mean(axis=1)) / 2
+    return np.clip((equal - 1 / 16) / (1 - 1 / 16), 0.0, 1.0)
 
 
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``shape`` (hash of the whole set) and ``registers``."""
+    """Per document: ``doc_id``, ``n_shingles``, ``shape`` (hash of the whole set), ``registers``, ``sketch``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, width, hashes) for t in batch["text"].fillna("")]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "shape": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    "registers": [registers(s).tobytes() if len(s) else None for s in sets],
-                }
-            )
+            rows = []
+            for text in batch["text"].fillna(""):
+                found = shingle_set(text, width, hashes)
+                packed = registers(found) if len(found) else None
+                shape = xxhash.xxh3_128_digest(found.tobytes())
+                rows.append((len(found), shape, *((None, None) if packed is None else (packed.tobytes(), sketch(packed).tobytes()))))
+            made = pd.DataFrame(rows, columns=["n_shingles", "shape", "registers", "sketch"])
+            made.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield made
 
     return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, n_shingles bigint, shape binary, registers binary"
+        run, "doc_id bigint, n_shingles bigint, shape binary, registers binary, sketch binary"
     )
 
 
@@ -119,17 +128,16 @@ def shared_bands(classes: DataFrame) -> DataFrame:
 def drawn_pairs(bands: DataFrame, turn: int) -> DataFrame:
     """Each document with one member of each of its bands, drawn anew in each turn.
 
-    ``shared`` is the number of bands that drew the pair. The draw is a minimum of hashes, so it
-    aggregates before the shuffle however large the band, and the number of pairs grows with
-    the band, not with its square. Similar documents share many bands and meet many members.
+    The draw is a minimum of hashes, so it aggregates before the shuffle however large the band,
+    and the number of pairs grows with the band, not with its square. Similar documents share
+    many bands and meet many members.
     """
     drawn = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id"))["id"]
     pairs = join_groups(bands.select("band", "id"), bands.groupBy("band").agg(drawn.alias("centre")), "band")
     return (
         pairs.where("id != centre")
         .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("other"))
-        .groupBy("id", "other")
-        .agg(F.count("*").alias("shared"))
+        .distinct()
     )
 
 
@@ -141,27 +149,42 @@ def open_bands(bands: DataFrame, group_of: DataFrame) -> DataFrame:
     return join_groups(placed.select("band", "id", "members"), several.select("band"), "band", "left_semi")
 
 
-def likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose registers do not rule out the threshold (five standard errors below it)."""
-    least = threshold - 5 * (threshold * (1 - threshold) / BUCKETS) ** 0.5
-    known = classes.select("doc_id", "registers")
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose set sizes and registers allow a link, with their estimated ``similarity``."""
+    known = classes.select("doc_id", F.struct("n_shingles", "sketch").alias("set"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(-1, BUCKETS) for c in ("a", "b"))
-                yield batch.loc[estimated_similarity(a, b) >= least, ["id", "other"]]
+                a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("a", "b"))
+                rated = batch[["id", "other"]].assign(similarity=estimated_similarity(a, b))
+                yield rated[rated["similarity"] >= percent / 100 - MARGIN]
 
     return (
         pairs.join(known.toDF("id", "a"), "id")
         .join(known.toDF("other", "b"), "other")
-        .select("id", "other", "a", "b")
-        .mapInPandas(run, "id bigint, other bigint")
+        .where(100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+        .select("id", "other", F.col("a.sketch").alias("a"), F.col("b.sketch").alias("b"))
+        .mapInPandas(run, "id bigint, other bigint, similarity double")
     )
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents with these ids, and of few others.
+
+    A filter with 16 bits for each id goes to all tasks, so nearly all other texts stay where
+    they are. Its size has a bound; past it more texts pass.
+    """
+    bits = min(FILTER_BITS, max(BITMAP_BITS, 1 << (16 * ids.count()).bit_length()))
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(bits)).alias("cell")
+    marks = bitmap_rows(ids.toDF("doc_id").select(cell))
+    rows = documents.select("doc_id", "text", cell).withColumn("part", F.expr(f"cell div {BITMAP_BITS}"))
+    return rows.join(F.broadcast(marks), "part").where(in_bitmap()).groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
+def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``percent`` of their union."""
+    texts = texts_of(documents, pairs.select("id").union(pairs.select("other")).distinct())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -191,27 +214,31 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Documents with the same set count once. In every band that still holds several groups,
     documents meet other members until a whole turn confirms no further link; pairs that are
-    already in one group need no check.
+    already in one group, or were checked before, need no check.
     """
     signed = materialize(signatures(documents, width))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("shape").agg(F.min(F.struct("doc_id", "registers")).alias("first"))
+    classes = filled.groupBy("shape").agg(F.min(F.struct("doc_id", "n_shingles", "registers", "sketch")).alias("first"))
     classes = materialize(classes.select("shape", "first.*"))
-    bands = materialize(shared_bands(classes.dropDuplicates(["doc_id"])))
-    # Only documents that share a band are ever compared, so only their texts are shuffled again.
-    compared = documents.select("doc_id", "text").join(bands.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-    texts = materialize(compared.dropDuplicates(["doc_id"]))
+    compared = classes.dropDuplicates(["doc_id"])
+    bands = materialize(shared_bands(compared))
+
+    def meetings(turn: int) -> DataFrame:
+        return materialize(likely(drawn_pairs(bands, turn), compared, percent))
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        return materialize(confirmed(likely(pairs, classes, percent / 100), texts, width, percent))
+        return materialize(confirmed(pairs, documents, width, percent))
 
     # First only the closest partner of each document: most groups form at once.
-    pairs = materialize(drawn_pairs(bands, 0))
-    closest = F.max(F.struct("shared", "other"))["other"].alias("other")
-    links = links_among(pairs.groupBy("id").agg(closest))
+    pairs = meetings(0)
+    closest = F.max(F.struct("similarity", "other"))["other"].alias("other")
+    checked = materialize(pairs.groupBy("id").agg(closest))
+    links = links_among(checked)
     group_of, turn = connected_components(links), 0
     while True:
-        found = links_among(across(pairs, group_of))
+        new = materialize(across(pairs, group_of).join(checked, ["id", "other"], "left_anti"))
+        found = links_among(new)
+        checked = checked.unionByName(new)
         settled = found.isEmpty()
         if settled and turn:
             break
@@ -220,7 +247,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             group_of = connected_components(links)
         turn += 1
         bands = materialize(open_bands(bands, group_of))
-        pairs = materialize(drawn_pairs(bands, turn))
+        pairs = meetings(turn)
     first = classes.select("shape", F.col("doc_id").alias("node"))
     return (
         signed.join(first, "shape", "left")
