@@ -27,6 +27,7 @@ from tillroll.session import materialize
 BUCKETS = 200
 BAND = 5  # registers in a band; the 40 bands miss a pair at similarity 0.8 once in 8 million
 MANTISSA = 10
+DRAWS = 6  # members of a band that the others meet in a turn after the first
 MARGIN = 0.2  # seven standard errors of an estimate from the registers
 FILTER_BITS = 1 << 28  # most bits of the filter of wanted ids: 32 MB at any corpus size
 EDGES = np.array([(i << 64) // BUCKETS for i in range(BUCKETS)], np.uint64)
@@ -126,16 +127,20 @@ def shared_bands(classes: DataFrame) -> DataFrame:
 
 
 def drawn_pairs(bands: DataFrame, turn: int) -> DataFrame:
-    """Each document with one member of each of its bands, drawn anew in each turn.
+    """Each document with members of each of its bands, drawn anew in each turn.
+
+    The first turn draws one member, as most bands hold one group; later turns draw ``DRAWS``.
 
     The draw is a minimum of hashes, so it aggregates before the shuffle however large the band,
     and the number of pairs grows with the band, not with its square. Similar documents share
     many bands and meet many members.
     """
-    drawn = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id"))["id"]
-    pairs = join_groups(bands.select("band", "id"), bands.groupBy("band").agg(drawn.alias("centre")), "band")
+    drawn = [F.min(F.struct(F.xxhash64("id", "band", F.lit(turn), F.lit(i)), "id"))["id"] for i in range(DRAWS if turn else 1)]
+    centres = bands.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
+    pairs = join_groups(bands.select("band", "id"), centres, "band")
     return (
-        pairs.where("id != centre")
+        pairs.select("id", F.explode("centres").alias("centre"))
+        .where("id != centre")
         .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("other"))
         .distinct()
     )
@@ -233,18 +238,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     pairs = meetings(0)
     closest = F.max(F.struct("similarity", "other"))["other"].alias("other")
     checked = materialize(pairs.groupBy("id").agg(closest))
-    links = links_among(checked)
-    group_of, turn = connected_components(links), 0
+    group_of, turn = connected_components(links_among(checked)), 0
     while True:
-        new = materialize(across(pairs, group_of).join(checked, ["id", "other"], "left_anti"))
+        new = materialize(across(pairs, group_of).select("id", "other").join(checked, ["id", "other"], "left_anti"))
         found = links_among(new)
         checked = checked.unionByName(new)
         settled = found.isEmpty()
         if settled and turn:
             break
         if not settled:
-            links = links.unionByName(found)
-            group_of = connected_components(links)
+            group_of = joined(group_of, found)
         turn += 1
         bands = materialize(open_bands(bands, group_of))
         pairs = meetings(turn)
@@ -257,16 +260,24 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def across(pairs: DataFrame, group_of: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet in one group."""
+    """The pairs whose ends are not yet in one group, with the groups ``a`` and ``b`` of the ends."""
     return (
         pairs.select("id", "other")
         .join(group_of.toDF("id", "a"), "id", "left")
         .join(group_of.toDF("other", "b"), "other", "left")
-        .where(F.coalesce("a", "id") != F.coalesce("b", "other"))
-        .select("id", "other")
+        .select("id", "other", F.coalesce("a", "id").alias("a"), F.coalesce("b", "other").alias("b"))
+        .where("a != b")
     )
 
 
+def joined(group_of: DataFrame, links: DataFrame) -> DataFrame:
+    """``group_of`` after new links: only the groups that they touch are connected again."""
+    merged = connected_components(across(links, group_of).select("a", "b"))
+    moved = join_groups(group_of, merged.toDF("component", "into"), "component", "left")
+    added = merged.join(group_of, "node", "left_anti").select("node", "component")
+    return materialize(moved.select("node", F.coalesce("into", "component").alias("component")).unionByName(added))
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest id; every other column is kept."""
     groups = near_duplicates(documents, width, percent)
