@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tillroll.llm import exact_duplicates, line_frequency, near_duplicates, repeated_passages
@@ -68,6 +69,16 @@ def test_near_duplicates(documents, rows, width):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(d, len(s), group[d]) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("size", [5, 50, 1000])
+def test_registers_estimate_the_similarity_of_texts_of_any_length(size):
+    rng = np.random.default_rng(size)
+    for _ in range(200):
+        whole = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+        part = np.sort(rng.permutation(whole)[: size * 4 // 5])
+        a, b = (near_duplicates.sketch(near_duplicates.registers(s))[None] for s in (whole, part))
+        assert abs(near_duplicates.estimated_similarity(a, b)[0] - 0.8) < near_duplicates.MARGIN
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
