@@ -69,6 +69,28 @@ def test_near_duplicates(documents, rows, width):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(d, len(s), group[d]) for d, s in sets.items()}
 
 
+def test_two_similar_texts_are_found_among_thousands_that_share_a_template(spark):
+    # Invented texts: only the two with a short end are similar enough to be linked.
+    template = words(3, 100)
+    rows = [(i, " ".join([*template, *(f"{i}e{k}" for k in range(5 if i in (700, 2100) else 30))])) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    found = near_duplicates.near_duplicates(documents, 1).where("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(2100, 700)]
+
+
+def test_rare_shingles_find_every_similar_pair_between_groups(spark):
+    rng = random.Random(8)
+    common = words(4, 30)
+    texts = [" ".join(dict.fromkeys([*rng.sample(common, rng.randint(20, 30)), *rng.choices("uvwxyz", k=2)])) for _ in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    groups = spark.createDataFrame([(i, i % 7) for i in range(40)], "node bigint, component bigint")
+    group = {i: i % 7 if i < 40 else i for i in range(60)}
+    sets = [shingles(t, 1) for t in texts]
+    similar = {(a, b) for a in range(60) for b in range(a) if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = {tuple(r) for r in near_duplicates.pairs_apart(documents, groups, 1, 80).collect()}
+    assert similar and similar <= found and all(group[a] != group[b] for a, b in found)
+
+
 @pytest.mark.parametrize("size", [5, 50, 1000])
 def test_registers_estimate_the_similarity_of_texts_of_any_length(size):
     rng = np.random.default_rng(size)

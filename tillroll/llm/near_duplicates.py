@@ -6,6 +6,9 @@ the number of leading zeros and the mantissa bits after them. Runs of registers
 keys. Documents that share a band are compared by the last four bits of their registers,
 corrected for those that agree by chance, and every link is then confirmed on the full shingle
 sets. Only texts that this last check needs are shuffled.
+
+A large band is not compared pair by pair: its members first meet a few drawn ones, which forms
+most groups. What is still apart then meets by its rarest shingles, which finds every link left.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ BAND = 5  # registers in a band; the 40 bands miss a pair at similarity 0.8 once
 MANTISSA = 10
 DRAWS = 6  # members of a band that the others meet in a turn after the first
 MARGIN = 0.2  # seven standard errors of an estimate from the registers
+COUNTERS = 1 << 21  # shingle counts that order the shingles of a text; they share counters in a large corpus
 FILTER_BITS = 1 << 28  # most bits of the filter of wanted ids: 32 MB at any corpus size
 EDGES = np.array([(i << 64) // BUCKETS for i in range(BUCKETS)], np.uint64)
 # For each bucket, the order in which it looks for a filled one when it is empty.
@@ -209,6 +213,75 @@ def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
     )
 
 
+def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How often the shingles of each counter occur in ``texts``; single ones of a task are left out.
+
+    The counts only order shingles, so any error costs time and never a link.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                counts[shingle_set(text, width, hashes) % np.uint64(COUNTERS)] += 1
+        cells = np.flatnonzero(counts > 1)
+        yield pd.DataFrame({"cell": cells, "n": counts[cells]})
+
+    found = texts.select("text").mapInPandas(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["cell"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(shingle, id, size, place, leads)`` of the rarest shingles of each text, the rarest at place 0.
+
+    Two sets that overlap by ``percent`` of their union have their rarest common shingle among
+    these. ``leads`` marks those that are enough for the smaller set of a pair.
+    """
+    counts = shingle_counts(texts, width)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = shingle_set(text, width, hashes)
+                size = len(found)
+                reach = size + 1 + -percent * size // 100
+                lead = size + 1 + -2 * percent * size // (100 + percent)
+                first = found[np.lexsort((found, counts[found % np.uint64(COUNTERS)]))[:reach]]
+                place = np.arange(len(first))
+                yield pd.DataFrame({"shingle": first.view(np.int64), "id": doc_id, "size": size, "place": place, "leads": place < lead})
+
+    return texts.mapInPandas(run, "shingle bigint, id bigint, size bigint, place bigint, leads boolean")
+
+
+def pairs_apart(texts: DataFrame, group_of: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every pair of texts in different groups that can overlap by ``percent``, by rare shingles and size.
+
+    One group of each shingle is drawn by its share of the texts. Only texts outside it look for
+    partners, so a large group never meets itself.
+    """
+    rare = rarest_shingles(texts, width, percent).join(group_of.toDF("id", "component"), "id", "left")
+    rare = materialize(rare.withColumn("component", F.coalesce("component", "id")))
+    groups = rare.groupBy("shingle").agg(
+        F.min(F.struct(F.xxhash64("id", "shingle"), "component"))["component"].alias("drawn"),
+        F.min("component").alias("a"),
+        F.max("component").alias("b"),
+        F.max("leads").alias("led"),
+    )
+    shared = materialize(join_groups(rare, groups.where("a != b and led").select("shingle", "drawn"), "shingle"))
+    outside, partners = shared.where("component != drawn").alias("x"), shared.alias("y")
+    possible = F.expr(
+        f"x.shingle = y.shingle and x.component != y.component"
+        f" and {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"
+        f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+    )
+    pair = [F.greatest("x.id", "y.id").alias("id"), F.least("x.id", "y.id").alias("other")]
+    leading = outside.where("x.leads").join(partners, possible).select(pair)
+    return leading.union(outside.where("not x.leads").join(partners.where("y.leads"), possible).select(pair)).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -218,8 +291,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     id share its group.
 
     Documents with the same set count once. In every band that still holds several groups,
-    documents meet other members until a whole turn confirms no further link; pairs that are
-    already in one group, or were checked before, need no check.
+    documents meet other members until a whole turn confirms no further link; then all pairs
+    that can still link two groups of these bands are checked. Pairs that are already in one
+    group, or were checked before, need no check.
     """
     signed = materialize(signatures(documents, width))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
@@ -251,6 +325,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         turn += 1
         bands = materialize(open_bands(bands, group_of))
         pairs = meetings(turn)
+    # Draws can miss a link in a large band, so the end is exact.
+    left = open_bands(bands, group_of).select("id").distinct()
+    texts = materialize(texts_of(documents, left).join(left.toDF("doc_id"), "doc_id", "left_semi"))
+    apart = materialize(likely(pairs_apart(texts, group_of, width, percent), compared, percent))
+    found = links_among(apart.select("id", "other").join(checked, ["id", "other"], "left_anti"))
+    if not found.isEmpty():
+        group_of = joined(group_of, found)
     first = classes.select("shape", F.col("doc_id").alias("node"))
     return (
         signed.join(first, "shape", "left")
