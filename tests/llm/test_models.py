@@ -2,7 +2,10 @@
 
 import random
 
-from tillroll.llm import html_extraction, personal_data, quality_classifier, toxicity
+import numpy as np
+import pytest
+
+from tillroll.llm import crf, html_extraction, personal_data, quality_classifier, toxicity
 
 
 def sentence(rng, count=30):
@@ -61,3 +64,39 @@ def test_personal_data(spark):
     assert spans[1][:4] == [("email", "ana.k@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (212) 555-0100")]
     assert ("name", "Ana Keller") in spans[1]
     assert "Ana" not in personal_data.redact(docs).first().text
+
+
+# Invented people, addresses and passwords.
+@pytest.mark.parametrize(
+    "text, kind, value",
+    [
+        ("Ana Keller wrote to us", "name", "Ana Keller"),
+        ("yesterday we saw Thomas Brenner at home", "name", "Thomas Brenner"),
+        ("MR KELLER said no", "name", "KELLER"),
+        ("NAME: Ana Keller", "name", "Ana Keller"),
+        ("also Herr Brenner sagte nein", "name", "Brenner"),
+        ("je m'appelle Camille Durand et", "name", "Camille Durand"),
+        ("me llamo Lucia Romero y vivo", "name", "Lucia Romero"),
+        ("my password: correcthorse today", "secret", "correcthorse"),
+    ],
+)
+def test_personal_data_without_an_english_cue(text, kind, value):
+    text = "so it was then and there that " * 5 + text
+    found = personal_data.field_spans([text, "the password reset page of New York"], personal_data.WordScores(personal_data.default_model()))
+    assert [(k, text[a:b]) for k, a, b in found[0]] == [(kind, value)] and found[1] == []
+
+
+def test_words_that_share_a_row_have_the_scores_of_their_features():
+    model = personal_data.default_model()
+    words = "My name: is Zoë KELLER, x=1 token=ab12 Été! 中文 12,5 %%% password: É. ana (Ana) a_b".split()
+    found = personal_data.WordScores(model).of(["", "", "unseen", "Unseen", *words, ""])
+    assert np.allclose(found, model.scores(personal_data.word_features(["unseen", "Unseen", *words])))
+
+
+def test_long_sequences_decode_like_short_ones():
+    rng = np.random.default_rng(2)
+    model = crf.Crf({}, np.zeros((0, 4)), rng.normal(0, 1, (4, 4)))
+    for _ in range(20):
+        scores = rng.normal(0, 3, (200, 4)) + [4, 0, 0, 0]
+        scores[[0, -1], 0] += 100
+        assert (model.decode_mostly_first(scores) == model.decode([scores])[0]).all()

@@ -30,12 +30,16 @@ class Crf:
         lengths = np.array([len(s) for s in scores], int)
         if not lengths.sum():
             return [np.zeros(0, int) for _ in scores]
+        return np.split(self.decode_joined(np.concatenate(scores), lengths), np.cumsum(lengths)[:-1])
+
+    def decode_joined(self, flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``decode`` for non-empty scores of sequences that follow each other in one array."""
         order = np.argsort(-lengths, kind="stable")  # those still running stay in front
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
         labels = self.steps.shape[0]
-        best = np.zeros((len(scores), labels))
+        best = np.zeros((len(lengths), labels))
         back = []
-        flat, starts = np.concatenate(scores), np.cumsum(lengths) - lengths
+        starts = np.cumsum(lengths) - lengths
         for t, n in enumerate(running):
             own = flat[starts[order[:n]] + t]
             if t:
@@ -43,16 +47,42 @@ class Crf:
                 back.append(paths.argmax(axis=1))
                 own = own + paths.max(axis=1)
             best[:n] = own
-        result = [np.zeros(n, int) for n in lengths]
+        result = np.zeros(len(flat), int)
         now = best.argmax(axis=1)
         for t in range(len(running) - 1, -1, -1):
-            for i in range(running[t]):
-                result[order[i]][t] = now[i]
+            n = running[t]
+            result[starts[order[:n]] + t] = now[:n]
             if t:
-                n = running[t]
                 now[:n] = back[t - 1][np.arange(n), now[:n]]
         return result
 
+    def decode_mostly_first(self, scores: np.ndarray) -> np.ndarray:
+        """The best labels of one long sequence that starts and ends with label 0.
+
+        An element whose own score for label 0 leads by more than any steps can make up has
+        label 0 in every best sequence. Only the stretches between such elements are decoded.
+        """
+        into, out = self.steps - self.steps[:, :1], self.steps - self.steps[:1]
+        gain = into.max(axis=0) + out.max(axis=1)
+        is_open = np.zeros(len(scores), bool)
+        for label in range(1, len(gain)):
+            is_open |= scores[:, label] + gain[label] >= scores[:, 0]
+        is_open[[0, -1]] = False
+        turns = np.flatnonzero(is_open[1:] != is_open[:-1]) + 1
+        starts, ends = turns[::2], turns[1::2]
+        scores = scores.astype(np.float64)
+        scores[starts] += self.steps[0]
+        scores[ends - 1] += self.steps[:, 0]
+        labels = np.zeros(len(scores), int)
+        if len(starts):
+            alone = starts[ends - starts == 1]
+            labels[alone] = scores[alone].argmax(axis=1)
+            is_open[alone] = False
+            if is_open.any():
+                lengths = ends - starts
+                labels[is_open] = self.decode_joined(scores[is_open], lengths[lengths > 1])
+        return labels
+
 
 def train(sequences: list[list[list[str]]], labels: list[list[int]], count: int, epochs: int = 25, rate: float = 0.5, l2: float = 1e-3) -> Crf:
     """Maximise the likelihood of the labels by AdaGrad, one sequence at a time."""

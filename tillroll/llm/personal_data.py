@@ -3,8 +3,8 @@
 E-mail and network addresses, payment cards and phone numbers have fixed forms and are found
 by pattern. Names, postal addresses, account numbers and secrets are found by a linear-chain
 field that looks at the shape of each word and its neighbours, trained on a small labelled
-table and decoded in numpy batches. The field reads the words around anything that can start
-such data: a digit, an equals sign, or a word that introduces a person or a place.
+table. It reads every word of a text; what a word adds to the scores of itself and of its
+neighbours is looked up in a table.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import crf
-from tillroll.llm.labelled_phrases import KINDS, labelled_phrases
+from tillroll.llm.labelled_phrases import GIVEN_NAMES, KINDS, labelled_phrases
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 # What an address may have before and after its at sign.
@@ -30,9 +31,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-REACH = 40  # characters read on either side, up to the next space
-CUES = "name|Name|Mr|Mrs|Ms|Dr|Dear|[Ss]igned|[Cc]ontact|called|lives|resident|deliver|[Aa]ddress"
-START = re.compile(rf"[0-9=]|\b(?:{CUES})\b")
+MAX_CACHED_WORDS = 300_000
+MAX_CHARACTERS = 1 << 20  # texts are read together up to this length
 WORD = re.compile(r"\S+")
 TRIM = ".,;:!?()[]"
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -75,27 +75,85 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def shape(word: str) -> str:
     """The word's form: letters as X and x, digits as d, repeats written once."""
+    if word.isalpha():
+        if word.islower():
+            return "x"
+        if word[1:].islower() and word[0].isupper():
+            return "Xx"
     coded = "".join("X" if c.isupper() else "x" if c.isalpha() else "d" if c.isdecimal() else c for c in word[:60])
     return re.sub(r"(.)\1+", r"\1", coded)[:12]
 
 
+def mix(name: str) -> str:
+    """Whether a word has letters, digits or both, and its length."""
+    digits = 0 if name.isalpha() else sum(map(str.isdecimal, name))
+    mixed = "mixed" if 0 < digits < len(name) else "digits" if digits else "letters"
+    return f"{mixed} long" if len(name) > 13 else f"{mixed} medium" if len(name) > 6 else f"{mixed} short"
+
+
+def key(name: str) -> str:
+    return name.split("=")[0] if "=" in name else ""
+
+
+def word_parts(word: str) -> tuple[list[str], list[str], list[str], list[str]]:
+    """What a word tells about itself, the word after it, the second word after it, and the word before it."""
+    bare = word.strip(TRIM)
+    form, name = shape(bare), bare.lower()
+    given = name in GIVEN_NAMES and form[:1] == "X"
+    ends = word[-1:] if word[-1:] in TRIM else ""
+    own = ["bias", f"shape {form}", mix(name), f"first {form[:1]}", f"key {key(name)}", f"given {given}"]
+    return (
+        own,
+        [f"before {name}", f"before is {form}", f"before {name} {ends}", f"before is given {given} {ends}"],
+        [f"second before {name}"],
+        [f"after is {form}", f"after {name}"],
+    )
+
+
 def word_features(words: list[str]) -> list[list[str]]:
     """Shape, length and mix of characters of each word, with its neighbours' words and shapes."""
-    shapes = ["", *(shape(w.strip(TRIM)) for w in words), ""]
-    names = ["", *(w.strip(TRIM).lower() for w in words), ""]
-    features = []
-    for i in range(1, len(words) + 1):
-        word = names[i]
-        digits = sum(map(str.isdecimal, word))
-        mixed = "mixed" if 0 < digits < len(word) else "digits" if digits else "letters"
-        size = "long" if len(word) > 13 else "medium" if len(word) > 6 else "short"
-        features.append(
-            [
-                "bias", f"shape {shapes[i]}", f"{mixed} {size}", f"first {shapes[i][:1]}", f"key {word.split('=')[0] if '=' in word else ''}",
-                f"before {names[i - 1]}", f"before is {shapes[i - 1]}", f"after is {shapes[i + 1]}",
-            ]
+    parts = [word_parts(w) for w in ("", "", *words, "")]
+    return [parts[i][0] + parts[i - 1][1] + parts[i - 2][2] + parts[i + 1][3] for i in range(2, len(parts) - 1)]
+
+
+class WordScores(dict):
+    """Word to its row in a table of what it adds to the label scores around it.
+
+    Words that differ only in what the model never saw share a row, so the table stays small.
+    """
+
+    def __init__(self, model: crf.Crf):
+        self.model = model
+        self.rows: dict[tuple[str, ...], int] = {}
+        self.table = np.zeros((0, 4, len(model.steps)))
+        self.names = GIVEN_NAMES.union(*({f.removeprefix(p) for f in model.rows if f.startswith(p)} for p in ("before ", "second before ", "after ")))
+
+    def __missing__(self, word: str) -> int:
+        bare = word.strip(TRIM)
+        form, name = shape(bare), bare.lower()
+        alike = (
+            name if name in self.names else "",
+            form if f"shape {form}" in self.model.rows else form[:1] if f"first {form[:1]}" in self.model.rows else "?",
+            f"shape {form}" in self.model.rows,
+            mix(name),
+            key(name) if f"key {key(name)}" in self.model.rows else "?",
+            word[-1:] if word[-1:] in TRIM else "",
         )
-    return features
+        row = self.rows.get(alike)
+        if row is None:
+            row = self.rows[alike] = len(self.rows)
+            if row >= len(self.table):
+                self.table = np.concatenate([self.table, np.zeros((row + 1024, *self.table.shape[1:]))])
+            self.table[row] = [self.model.scores([part])[0] for part in word_parts(word)]
+        if len(self) < MAX_CACHED_WORDS:
+            self[word] = row
+        return row
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """Label scores of each word but the first two and the last."""
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        own, before, second, after = (np.ascontiguousarray(part) for part in self.table.transpose(1, 0, 2))
+        return own[rows[2:-1]] + before[rows[1:-2]] + second[rows[:-3]] + after[rows[3:]]
 
 
 @cache
@@ -105,43 +163,52 @@ def default_model() -> crf.Crf:
 
 def train(phrases: list[tuple[list[str], list[int]]]) -> crf.Crf:
     """Fit on phrases given as words and labels (0, or the place of the kind in ``KINDS`` from 1)."""
-    return crf.train([word_features(words) for words, _ in phrases], [labels for _, labels in phrases], len(KINDS) + 1)
+    return crf.train([word_features(["", *words, ""]) for words, _ in phrases], [[0, *labels, 0] for _, labels in phrases], len(KINDS) + 1, epochs=12)
 
 
-def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The words, as positions, around every place where such data can start; close places share one stretch."""
-    ranges: list[list[int]] = []
-    for found in START.finditer(text):
-        before = ranges[-1][1] if ranges else 0
-        if found.end() + REACH <= before:
-            continue
-        end = text.find(" ", found.end() + REACH)
-        end = len(text) if end < 0 else end
-        if ranges and found.start() - REACH <= before:
-            ranges[-1][1] = end
-        else:
-            start = text.rfind(" ", before, max(before, found.start() - REACH)) + 1
-            ranges.append([max(start, before), end])
-    for start, end in ranges:
-        yield [m.span() for m in WORD.finditer(text, start, end)]
-
-
-def field_spans(texts: list[str], model: crf.Crf) -> list[list[tuple[str, int, int]]]:
-    """Names, postal addresses, accounts and secrets in each text, in order."""
-    owners, words = [], []
+def read_together(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of at most ``MAX_CHARACTERS`` in all, or of one longer text."""
+    start = size = 0
     for i, text in enumerate(texts):
-        for positions in stretches(text):
-            owners.append(i)
-            words.append(positions)
-    scores = [model.scores(word_features([texts[i][a:b] for a, b in own])) for i, own in zip(owners, words)]
+        if size and size + len(text) > MAX_CHARACTERS:
+            yield start, i
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def word_labels(texts: list[str], known: WordScores) -> Iterator[np.ndarray]:
+    """The label of each word of each text."""
+    for start, end in read_together(texts):
+        # Empty words keep the texts apart.
+        words, ends = ["", "", ""], []
+        for text in texts[start:end]:
+            words += text.split()
+            ends.append(len(words) - 2)
+            words += ("", "", "")
+        labels = known.model.decode_mostly_first(known.of(words))
+        at = 1
+        for to in ends:
+            yield labels[at:to]
+            at = to + 3
+
+
+def field_spans(texts: list[str], known: WordScores) -> list[list[tuple[str, int, int]]]:
+    """Names, postal addresses, accounts and secrets in each text, in order."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    for i, own, labels in zip(owners, words, model.decode(scores)):
+    for i, labels in enumerate(word_labels(texts, known)):
+        if not labels.any():
+            continue
         previous = 0
-        for (start, end), label in zip(own, labels.tolist()):
-            word = texts[i][start:end]
+        for match, label in zip(WORD.finditer(texts[i]), labels.tolist()):
+            if not label:
+                previous = 0
+                continue
+            (start, end), word = match.span(), match[0]
             start += len(word) - len(word.lstrip(TRIM))
             end -= len(word) - len(word.rstrip(TRIM))
-            if label and start < end:
+            if start < end:
                 if label == previous and label < 3:  # names and addresses run over several words
                     found[i][-1] = (*found[i][-1][:2], end)
                 else:
@@ -155,10 +222,10 @@ def field_spans(texts: list[str], model: crf.Crf) -> list[list[tuple[str, int, i
     ]
 
 
-def all_spans(texts: list[str], model: crf.Crf) -> list[list[tuple[str, int, int]]]:
+def all_spans(texts: list[str], known: WordScores) -> list[list[tuple[str, int, int]]]:
     """Pattern spans of each text, then those of the field that overlap none of them."""
     result = []
-    for text, more in zip(texts, field_spans(texts, model)):
+    for text, more in zip(texts, field_spans(texts, known)):
         spans = pattern_spans(text)
         free = [m for m in more if all(m[2] <= start or end <= m[1] for _, start, end in spans)]
         result.append(spans + sorted(free, key=lambda s: (KINDS.index(s[0]), s[1])))
@@ -174,8 +241,9 @@ def find(documents: DataFrame, model: crf.Crf | None = None) -> DataFrame:
     model = model or default_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordScores(model)
         for batch in batches:
-            spans = all_spans(batch.column("text").to_pylist(), model)
+            spans = all_spans(batch.column("text").to_pylist(), known)
             rows = [[{"kind": k, "start": a, "end": b} for k, a, b in own] for own in spans]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(SPAN))], ["doc_id", "spans"])
 
@@ -189,10 +257,11 @@ def redact(documents: DataFrame, model: crf.Crf | None = None) -> DataFrame:
 
     @F.pandas_udf("string")
     def cleaned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordScores(model)
         for batch in batches:
             texts = batch.tolist()
             out = []
-            for text, spans in zip(texts, all_spans(texts, model)):
+            for text, spans in zip(texts, all_spans(texts, known)):
                 at, parts = 0, []
                 for kind, start, end in sorted(spans, key=lambda s: s[1:]):
                     if start >= at:
