@@ -54,6 +54,14 @@ def test_main_text(spark):
     assert texts[1] == "Big & small\n\nOne line here.\n\nSecond part." and texts[2] == texts[3] == ""
 
 
+def test_text_after_drawings_and_custom_elements_is_kept():
+    page = (
+        '<title-bar>Top</title-bar><p>One <svg class="icon"/> two.<p>Three.<select-menu><option>Four</select-menu>'
+        "<svg><title>no</title><foreignObject><p>no</p></foreignObject></svg><p>Five.<svg><path d='M0'/><p>Six.<select><option>no</select><svg/><p>Seven."
+    )
+    assert [text for text, _ in html_extraction.leaf_blocks(page)] == ["Top", "One two.", "Three.", "Four", "Five.", "Six.", "Seven."]
+
+
 def test_personal_data(spark):
     # Invented people, addresses and numbers.
     text = "My name is Ana Keller. Write to ana.k@mail.example.com or call +1 (212) 555-0100, card 4111 1111 1111 1111, host 10.0.0.255 not 10.0.0.256."

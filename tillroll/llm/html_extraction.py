@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 from tillroll.llm import crf
 from tillroll.llm.labelled_pages import labelled_pages
 
+# These end a drawing whose end tag is missing, as they do in browsers.
+NOT_DRAWN = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong|strike"
+    "|sub|sup|table|tt|u|ul|var"
+)
 # Comments, whole elements that hold no text, tags with quoted attributes, and text.
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*(?:(?<=/)>"
+    rf"|>(?:[^<]+|<!--.*?-->|<foreignobject[\s>].*?</foreignobject\s*>|<(?!/svg\s*>|(?:{NOT_DRAWN})[\s/>]))*+(?:</svg\s*>)?)"
+    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|select|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
