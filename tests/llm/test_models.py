@@ -37,6 +37,14 @@ def test_toxicity_finds_insults_and_their_misspellings(spark):
     assert flagged == {0, 1, 2}
 
 
+def test_toxicity_does_not_depend_on_where_a_phrase_starts():
+    model = toxicity.ToxicityModel(np.zeros(toxicity.BUCKETS), 0.0, 1.0, 0.0)
+    known = {**{f"w{i}": -1.0 - i / 100 for i in range(30)}, **{f"mild{i}": 2.0 + i / 100 for i in range(6)}}
+    phrase = [f"mild{i}" for i in range(6)]
+    scores = [model.scores([" ".join([*(f"w{i}" for i in range(k)), *phrase, "w28", "w29"])], known)[0] for k in range(13)]
+    assert np.allclose(scores, 1 / (1 + np.exp(-2.025)))
+
+
 def test_models_without_examples_score_everything_alike():
     assert set(quality_classifier.fit([], []).scores(["a b", ""], quality_classifier.TokenHashes())) == {0.5}
     assert len(set(toxicity.fit(["a b"], [0]).scores(["a", "b c"], {}))) == 1

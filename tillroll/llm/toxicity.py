@@ -72,6 +72,7 @@ class ToxicityModel:
         return sums / np.bincount(owner, minlength=len(words))
 
     def run_odds(self, text: str, known: dict[str, float]) -> np.ndarray:
+        """Log odds of the run that starts at each word; a short text is one run."""
         words = text.lower().split()
         if not words:
             return np.zeros(0)
@@ -82,7 +83,9 @@ class ToxicityModel:
             known.update(zip(new, self.word_odds(new).tolist()))
         values = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
         values = values[np.append(True, values[1:] != values[:-1])]  # a stuttered word counts once
-        return np.add.reduceat(values, np.arange(0, len(values), RUN)) / RUN + self.bias
+        total = np.append(0.0, np.cumsum(values))
+        length = min(RUN, len(values))
+        return (total[length:] - total[:-length]) / RUN + self.bias
 
     def scores(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
         worst = np.array([self.run_odds(t, known).max(initial=-20.0) for t in texts])
