@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from tillroll.llm import mixing, packing
 
@@ -49,12 +50,20 @@ def test_plan_places_every_piece_once():
 
 
 def test_packed_documents(spark):
-    rows = [(1, "Hello, World's 2 words"), (2, None), (3, "again " * 9000), (3, "again " * 9000), (4, "")]
-    pieces = packing.packed(packing.tokenised(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
-    encoder, _ = packing.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    first = next(p for p in pieces if p.doc_id == 1)
-    assert np.frombuffer(first.ids, "<u4").tolist() == encoder.encode(rows[0][1], add_special_tokens=False).ids + [1]
-    assert [p.length for p in pieces if p.doc_id in (2, 4)] == [1, 1]
+    rng = random.Random(2)
+    parts = ["Hello,", "World's", "it'", "\n", "\t", " ", "é", "e\u0301", "İ", "ΣΑΣ", "12", "...", "<|endoftext|>", "日本", "a.b"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(300)]
+    texts = [None, "", "again " * 9000, "again " * 9000, *odd]
+    rows = [(max(i, 3), t, "x", "y") for i, t in enumerate(texts, 1)]  # the long one is there twice
+    pieces = packing.packed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, piece string, ids string")).collect()
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = defaultdict(list)
+    for p in sorted(pieces, key=lambda p: p.piece):
+        own = found[p.doc_id, p.copy]
+        assert (p.start, p.length) == (len(own), len(p.ids) // 4)
+        own += np.frombuffer(p.ids, "<u4").tolist()
+    expected = [(doc_id, encoder.encode(text or "", add_special_tokens=False).ids + [1]) for doc_id, text, *_ in rows]
+    assert sorted((doc_id, ids) for (doc_id, _), ids in found.items()) == sorted(expected)
     places = defaultdict(list)
     for p in pieces:
         places[p.sequence_id].append((p.offset, p.length))

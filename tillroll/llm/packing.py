@@ -12,83 +12,124 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import cache
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.session import materialize
+from tillroll.llm.tables import saved
 
 LENGTH = 4096
 END_OF_TEXT = 1
-MAX_CACHED_WORDS = 800_000
+MAX_KNOWN_WORDS = 1_000_000
+CHARACTERS_AT_ONCE = 1 << 23
 PIECES_PER_TASK = 1_000_000
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PIECE_SCHEMA = "doc_id bigint, copy bigint, piece int, start bigint, length bigint, ids binary"
+
+
+@dataclass
+class KnownWords:
+    """A tokenizer and the ids of the words it has encoded, in a few flat arrays.
+
+    The tokenizer ignores case and never joins characters across a space or line break, so each
+    distinct word is encoded once. One table serves all tasks of a worker process.
+    """
+
+    encoder: Tokenizer
+    words: pa.Array = field(default_factory=lambda: pa.array([], pa.large_string()))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, "<u4"))
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct words stands in the table; new ones are added."""
+        places = pc.index_in(words, value_set=self.words)
+        new = words.filter(pc.is_null(places))
+        if not len(new):
+            return places.to_numpy(zero_copy_only=False)
+        if len(self.words) + len(new) > MAX_KNOWN_WORDS:  # start again with the words at hand
+            self.words, self.ids, self.starts, new = self.words[:0], self.ids[:0], self.starts[:1], words
+        encoded = [e.ids for e in self.encoder.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        self.words = pa.concat_arrays([self.words, new])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in encoded])])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4")])
+        return pc.index_in(words, value_set=self.words).to_numpy()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after the other, and the number of tokens before each text."""
+        split = pc.split_pattern(pa.array([lowered(t).replace("\n", " ") for t in texts], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        places = self.places(words.dictionary)[words.indices.to_numpy()]
+        sizes = (self.starts[1:] - self.starts[:-1])[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[places] - ends[:-1], sizes)]
+        return ids, ends[split.offsets.to_numpy()]
 
 
 @cache
-def tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the words it has encoded, kept for all tasks of a worker process."""
-    return Tokenizer.from_file(path), {}
+def known_words(path: str) -> KnownWords:
+    return KnownWords(Tokenizer.from_file(path))
 
 
 def lowered(text: str) -> str:
     """The text in lower case where the tokenizer would read the same, so that more words are known."""
-    plain = is_normalized("NFC", text) and not any(c in text for c in ("\u0130", "\u03a3", "<|"))
-    return text.lower() if plain else text
-
+    plain = text.isascii() or is_normalized("NFC", text) and not any(c in text for c in ("\u0130", "\u03a3"))
+    return text.lower() if plain and "<|" not in text else text
 
-def token_bytes(texts: list[str], path: str) -> Iterator[bytes]:
-    """Token ids of each text as little-endian 32-bit numbers.
 
-    The tokenizer ignores case and never joins characters across a space or line break, so each
-    stretch between them is encoded once and looked up afterwards.
-    """
-    encoder, known = tokenizer(path)
-    split = [lowered(text).replace("\n", " ").split(" ") for text in texts]
-    if new := list({word for words in split for word in words if word not in known}):
-        if len(known) + len(new) > MAX_CACHED_WORDS:
-            known.clear()
-            new = list({word for words in split for word in words})
-        encoded = encoder.encode_batch_fast(new, add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-    for words in split:
-        yield b"".join(map(known.__getitem__, words))
+def runs_of_texts(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``CHARACTERS_AT_ONCE`` in all."""
+    start = size = 0
+    for i, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= CHARACTERS_AT_ONCE or i == len(texts):
+            yield start, i
+            start, size = i, 0
 
 
 def tokenised(documents: DataFrame, tokenizer_file: str | None = None, length: int = LENGTH) -> DataFrame:
     """The documents' tokens in pieces of at most ``length``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document before it),
-    ``length`` and ``ids`` (little-endian 32-bit numbers). Each document ends with an
-    end-of-text token; a null or empty text is that token alone. Only documents longer than a
-    sequence are cut. ``tokenizer_file`` defaults to the lower-case word vocabulary in the folder
-    that TOKENIZER_DIR names.
+    Returns ``doc_id``, ``copy``, ``piece`` (from 0), ``start`` (tokens of the document before
+    it), ``length`` and ``ids`` (little-endian 32-bit numbers). Rows that repeat a document are
+    packed each; ``copy`` tells them apart. Each document ends with an end-of-text token; a null
+    or empty text is that token alone. Only documents longer than a sequence are cut.
+    ``tokenizer_file`` defaults to the lower-case word vocabulary in the folder that
+    TOKENIZER_DIR names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    end, step = np.array([END_OF_TEXT], "<u4").tobytes(), 4 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                columns: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids")}
-                ids_of = token_bytes(batch.column("text").to_pylist(), path)
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), step)):
-                        part = ids[start : start + step]
-                        for name, value in zip(columns, (doc_id, piece, start // 4, len(part) // 4, part)):
-                            columns[name].append(value)
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns.values(), kinds)], list(columns))
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for first, last in runs_of_texts(texts):
+                ids, before = known_words(path).encode(texts[first:last])
+                ids = np.insert(ids, before[1:], END_OF_TEXT)
+                before = before + np.arange(len(before))
+                sizes = np.diff(before)
+                pieces = -(-sizes // length)
+                own = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(own)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                starts = before[own] + piece * length
+                ends = pa.array(np.append(starts, len(ids)) * 4, pa.int64())
+                columns = {
+                    "doc_id": batch.column("doc_id")[first:last].take(pa.array(own)),
+                    "copy": batch.column("copy")[first:last].take(pa.array(own)),
+                    "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(piece * length),
+                    "length": pa.array(np.minimum(length, sizes[own] - piece * length)),
+                    "ids": pa.Array.from_buffers(pa.large_binary(), len(own), [None, ends.buffers()[1], pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, PIECE_SCHEMA)
 
 
@@ -180,11 +221,11 @@ def packing_plan(counts: np.ndarray, room: int) -> list[tuple[int, int, int, int
 def packed(pieces: DataFrame, room: int = LENGTH) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` where each one goes.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``room``). The driver sees one
+    ``pieces`` needs ``doc_id``, ``copy``, ``piece`` and ``length`` (1 to ``room``). The driver sees one
     count per length and plans at most a few places for each, whatever the number of pieces.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces)
+    pieces = saved(pieces)
     histogram = pieces.groupBy("length").agg(F.count("*").alias("n")).collect()
     counts = np.zeros(room + 1, np.int64)
     for row in histogram:
@@ -193,14 +234,14 @@ def packed(pieces: DataFrame, room: int = LENGTH) -> DataFrame:
     places = spark.createDataFrame(packing_plan(counts, room), schema)
     # Number the pieces of a length in as many parts as the largest count needs.
     parts = max(16, int(counts.sum()) // PIECES_PER_TASK)
-    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
+    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "copy", "piece"), F.lit(parts)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         parted.groupBy("length", "part")
         .agg(F.count("*").alias("n"))
         .select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     )
-    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
+    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "copy", "piece")) - 1
     return (
         parted.withColumn("number", number)
         .join(starts, ["length", "part"])
@@ -215,13 +256,13 @@ def packed(pieces: DataFrame, room: int = LENGTH) -> DataFrame:
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document goes in the packed sequences.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (checksum of the piece's
-    token ids), ``sequence_id`` and ``offset``.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``sequence_id``, ``offset`` and
+    ``ids_crc32`` (checksum of the piece's token ids).
     """
-    return packed_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    pieces = tokenised(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return packed(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
 
 
 def packed_documents(documents: DataFrame) -> DataFrame:
-    """Places of the documents' pieces, with a checksum in place of the token ids."""
-    pieces = tokenised(documents).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packed(pieces)
+    """The documents' pieces with their token ids and their places in the packed sequences."""
+    return packed(tokenised(documents))
