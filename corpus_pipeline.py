@@ -2,6 +2,9 @@
 
 Each stage works on all that the one before kept. Between stages the documents are written as
 Parquet in the shared workspace, so a lost executor never costs more than the current stage.
+
+A null text counts as empty. Rows that repeat a document are judged each; equal texts are one
+group of copies, whatever their ids. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -36,7 +39,10 @@ def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences."""
+    """Token ids of each piece of each document, and where it goes in the training sequences.
+
+    A document that the mix draws several times is packed each time; ``copy`` tells them apart.
+    """
     return packing.packed_documents(docs)
 
 

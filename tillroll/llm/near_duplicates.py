@@ -7,8 +7,9 @@ keys. Documents that share a band are compared by the last four bits of their re
 corrected for those that agree by chance, and every link is then confirmed on the full shingle
 sets. Only texts that this last check needs are shuffled.
 
-A large band is not compared pair by pair: its members first meet a few drawn ones, which forms
-most groups. What is still apart then meets by its rarest shingles, which finds every link left.
+A large band is not compared pair by pair: its members first meet a drawn one, which forms most
+groups, and then the groups meet each other. What is still apart meets by its rarest shingles,
+which finds every link left.
 """
 
 from __future__ import annotations
@@ -24,13 +25,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_duplicates import BITMAP_BITS, bitmap_rows, in_bitmap
 from tillroll.llm.skew import join_groups
+from tillroll.llm.tables import saved
 from tillroll.llm.tokens import WordHashes, words_of
-from tillroll.session import materialize
 
 BUCKETS = 200
 BAND = 5  # registers in a band; the 40 bands miss a pair at similarity 0.8 once in 8 million
 MANTISSA = 10
-DRAWS = 6  # members of a band that the others meet in a turn after the first
 MARGIN = 0.2  # seven standard errors of an estimate from the registers
 COUNTERS = 1 << 21  # shingle counts that order the shingles of a text; they share counters in a large corpus
 FILTER_BITS = 1 << 28  # most bits of the filter of wanted ids: 32 MB at any corpus size
@@ -130,32 +130,38 @@ def shared_bands(classes: DataFrame) -> DataFrame:
     return join_groups(keys, shared, "band")
 
 
-def drawn_pairs(bands: DataFrame, turn: int) -> DataFrame:
-    """Each document with members of each of its bands, drawn anew in each turn.
+def first_partners(bands: DataFrame) -> DataFrame:
+    """Each document with one other, ``(id, other)``: the one it meets in most of its bands.
 
-    The first turn draws one member, as most bands hold one group; later turns draw ``DRAWS``.
-
-    The draw is a minimum of hashes, so it aggregates before the shuffle however large the band,
-    and the number of pairs grows with the band, not with its square. Similar documents share
-    many bands and meet many members.
+    The members of a band all meet one that is drawn from it. The draw is a minimum of hashes, so
+    it aggregates before the shuffle however large the band, and the number of meetings grows
+    with the band, not with its square.
     """
-    drawn = [F.min(F.struct(F.xxhash64("id", "band", F.lit(turn), F.lit(i)), "id"))["id"] for i in range(DRAWS if turn else 1)]
-    centres = bands.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
-    pairs = join_groups(bands.select("band", "id"), centres, "band")
-    return (
-        pairs.select("id", F.explode("centres").alias("centre"))
-        .where("id != centre")
-        .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("other"))
-        .distinct()
-    )
+    centres = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("centre"))
+    met = join_groups(bands.select("band", "id"), centres, "band").where("id != centre").groupBy("id", "centre").agg(F.count("*").alias("times"))
+    return met.groupBy("id").agg(F.max(F.struct("times", F.xxhash64("centre"), "centre"))["centre"].alias("other"))
 
 
 def open_bands(bands: DataFrame, group_of: DataFrame) -> DataFrame:
-    """The bands that hold several groups and have members that have not met yet."""
-    placed = bands.where("members > 2").join(group_of.toDF("id", "component"), "id", "left")
-    component = F.coalesce("component", "id")
-    several = placed.groupBy("band").agg(F.min(component).alias("a"), F.max(component).alias("b")).where("a != b")
-    return join_groups(placed.select("band", "id", "members"), several.select("band"), "band", "left_semi")
+    """The bands that still hold several groups, with the ``component`` of each member."""
+    placed = bands.select("band", "id", "members").join(group_of.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    return join_groups(placed, several.select("band"), "band", "left_semi")
+
+
+def group_meetings(bands: DataFrame, turn: int) -> DataFrame:
+    """Pairs of documents of different groups, ``(id, other, a, b)`` with their groups.
+
+    In each open band every group sends one member, drawn anew in each turn, to meet the first
+    that was drawn of all. So a group counts once in a band, however many of its documents are
+    there, and most groups meet the largest one.
+    """
+    drawn = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "component")).alias("drawn")
+    sent = bands.groupBy("band", "component").agg(drawn).select("band", "drawn")
+    centres = sent.groupBy("band").agg(F.min("drawn").alias("centre"))
+    pairs = join_groups(sent, centres, "band").select("drawn.id", "drawn.component", "centre").where("component != centre.component")
+    ends = F.when(F.col("id") > F.col("centre.id"), F.array("id", "centre.id", "component", "centre.component")).otherwise(F.array("centre.id", "id", "centre.component", "component"))
+    return pairs.select(ends.alias("ends")).distinct().select(*(F.col("ends")[i].alias(name) for i, name in enumerate(("id", "other", "a", "b"))))
 
 
 def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -263,14 +269,14 @@ def pairs_apart(texts: DataFrame, group_of: DataFrame, width: int, percent: int)
     partners, so a large group never meets itself.
     """
     rare = rarest_shingles(texts, width, percent).join(group_of.toDF("id", "component"), "id", "left")
-    rare = materialize(rare.withColumn("component", F.coalesce("component", "id")))
+    rare = saved(rare.withColumn("component", F.coalesce("component", "id")))
     groups = rare.groupBy("shingle").agg(
         F.min(F.struct(F.xxhash64("id", "shingle"), "component"))["component"].alias("drawn"),
         F.min("component").alias("a"),
         F.max("component").alias("b"),
         F.max("leads").alias("led"),
     )
-    shared = materialize(join_groups(rare, groups.where("a != b and led").select("shingle", "drawn"), "shingle"))
+    shared = saved(join_groups(rare, groups.where("a != b and led").select("shingle", "drawn"), "shingle"))
     outside, partners = shared.where("component != drawn").alias("x"), shared.alias("y")
     possible = F.expr(
         f"x.shingle = y.shingle and x.component != y.component"
@@ -290,48 +296,50 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     empty texts have no shingles and stay alone, as do rows without an id; rows that repeat an
     id share its group.
 
-    Documents with the same set count once. In every band that still holds several groups,
-    documents meet other members until a whole turn confirms no further link; then all pairs
-    that can still link two groups of these bands are checked. Pairs that are already in one
-    group, or were checked before, need no check.
+    Documents with the same set count once. Where a band still holds several groups, these meet
+    until few of them are linked; then all pairs that can still link two groups of these bands
+    are checked. Pairs that are already in one group, or were checked before, need
+    no check.
     """
-    signed = materialize(signatures(documents, width))
+    signed = saved(signatures(documents, width))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("shape").agg(F.min(F.struct("doc_id", "n_shingles", "registers", "sketch")).alias("first"))
-    classes = materialize(classes.select("shape", "first.*"))
+    classes = saved(classes.select("shape", "first.*"))
     compared = classes.dropDuplicates(["doc_id"])
-    bands = materialize(shared_bands(compared))
-
-    def meetings(turn: int) -> DataFrame:
-        return materialize(likely(drawn_pairs(bands, turn), compared, percent))
+    bands = saved(shared_bands(compared))
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        return materialize(confirmed(pairs, documents, width, percent))
-
-    # First only the closest partner of each document: most groups form at once.
-    pairs = meetings(0)
-    closest = F.max(F.struct("similarity", "other"))["other"].alias("other")
-    checked = materialize(pairs.groupBy("id").agg(closest))
-    group_of, turn = connected_components(links_among(checked)), 0
-    while True:
-        new = materialize(across(pairs, group_of).select("id", "other").join(checked, ["id", "other"], "left_anti"))
+        return saved(confirmed(pairs, documents, width, percent))
+
+    # Most groups form at once, by the closest of the drawn partners of each document.
+    checked = saved(likely(first_partners(bands), compared, percent).select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct())
+    group_of = connected_components(links_among(checked))
+    bands = saved(open_bands(bands, group_of))
+    # Another turn pays only while it links many of the groups that meet.
+    turn, links, meetings = 0, 1, 1
+    while 10 * links >= meetings > 0:
+        turn += 1
+        met = group_meetings(bands, turn)
+        rated = met.join(likely(met.select("id", "other"), compared, percent), ["id", "other"]).join(checked, ["id", "other"], "left_anti")
+        new = saved(likeliest(rated))
         found = links_among(new)
+        links, meetings = found.count(), new.count()
         checked = checked.unionByName(new)
-        settled = found.isEmpty()
-        if settled and turn:
-            break
-        if not settled:
+        if links:
+            group_of = joined(group_of, found)
+            bands = saved(open_bands(bands, group_of))
+    # Draws can miss a link, so the end is exact: two members of a band are one pair, and those of
+    # larger bands meet by their rarest shingles.
+    pairs = bands.where("members = 2").groupBy("band").agg(F.max("id").alias("id"), F.min("id").alias("other")).select("id", "other").distinct()
+    crowded = bands.where("members > 2").select("id").distinct()
+    texts = saved(texts_of(documents, crowded).join(crowded.toDF("doc_id"), "doc_id", "left_semi"))
+    apart = pairs.union(pairs_apart(texts, group_of, width, percent)).distinct()
+    apart = saved(likely(apart, compared, percent).join(checked, ["id", "other"], "left_anti"))
+    # One link joins two groups: the likeliest pair of each two goes first and spares most others.
+    for choose in (likeliest, lambda pairs: pairs.select("id", "other")):
+        found = links_among(choose(across(apart, group_of)))
+        if not found.isEmpty():
             group_of = joined(group_of, found)
-        turn += 1
-        bands = materialize(open_bands(bands, group_of))
-        pairs = meetings(turn)
-    # Draws can miss a link in a large band, so the end is exact.
-    left = open_bands(bands, group_of).select("id").distinct()
-    texts = materialize(texts_of(documents, left).join(left.toDF("doc_id"), "doc_id", "left_semi"))
-    apart = materialize(likely(pairs_apart(texts, group_of, width, percent), compared, percent))
-    found = links_among(apart.select("id", "other").join(checked, ["id", "other"], "left_anti"))
-    if not found.isEmpty():
-        group_of = joined(group_of, found)
     first = classes.select("shape", F.col("doc_id").alias("node"))
     return (
         signed.join(first, "shape", "left")
@@ -343,20 +351,25 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 def across(pairs: DataFrame, group_of: DataFrame) -> DataFrame:
     """The pairs whose ends are not yet in one group, with the groups ``a`` and ``b`` of the ends."""
     return (
-        pairs.select("id", "other")
-        .join(group_of.toDF("id", "a"), "id", "left")
+        pairs.join(group_of.toDF("id", "a"), "id", "left")
         .join(group_of.toDF("other", "b"), "other", "left")
-        .select("id", "other", F.coalesce("a", "id").alias("a"), F.coalesce("b", "other").alias("b"))
+        .withColumns({"a": F.coalesce("a", "id"), "b": F.coalesce("b", "other")})
         .where("a != b")
     )
 
 
+def likeliest(pairs: DataFrame) -> DataFrame:
+    """The most similar pair of documents of each two groups ``a`` and ``b``."""
+    best = F.max(F.struct("similarity", "id", "other")).alias("best")
+    return pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(best).select("best.id", "best.other")
+
+
 def joined(group_of: DataFrame, links: DataFrame) -> DataFrame:
     """``group_of`` after new links: only the groups that they touch are connected again."""
     merged = connected_components(across(links, group_of).select("a", "b"))
     moved = join_groups(group_of, merged.toDF("component", "into"), "component", "left")
     added = merged.join(group_of, "node", "left_anti").select("node", "component")
-    return materialize(moved.select("node", F.coalesce("into", "component").alias("component")).unionByName(added))
+    return saved(moved.select("node", F.coalesce("into", "component").alias("component")).unionByName(added))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
