@@ -108,17 +108,18 @@ def plain_negatives(vectors, anchors):
 
 
 def labelled(data):
-    return {i: (v, (label + 1) % 10 if i % 7 == 0 else label) for i, (v, label) in usable(data, 256).items() if label is not None}
+    return {i: row for i, row in usable(data, 256).items() if row[1] is not None}
 
 
-def test_hard_negatives_equal_a_plain_search(spark, tmp_path):
+def test_hard_negatives_equal_a_plain_search(spark):
     data = rows(700, 8, copies=120)
+    data = [(i, v, (i * 7) % 3 if label and i % 5 == 0 else label, *rest) for i, v, label, *rest in data]  # labels and clusters disagree in places
     data += [(20_000 + i, [0.0] * 8, 3, "x", "y") for i in range(3)] + [(30_000 + i, [-4.0] * 8, 77, "x", "y") for i in range(2)]
     random.Random(1).shuffle(data)
-    spark.createDataFrame(data, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/embeddings.parquet")
     vectors = labelled(data)
     expected = plain_negatives(vectors, [i for i in vectors if i % 50 == 0])
-    assert {tuple(r) for r in hard_negatives.mine_hard_negatives(spark, str(tmp_path)).collect()} == expected
+    found = hard_negatives.mine(spark.createDataFrame(data, SCHEMA).repartition(3), hard_negatives.F.col("vec_id") % 50 == 0)
+    assert {tuple(r) for r in found.collect()} == expected
     assert len(expected) > 100
 
 
