@@ -32,7 +32,7 @@ BUCKETS = 200
 BAND = 5  # registers in a band; the 40 bands miss a pair at similarity 0.8 once in 8 million
 MANTISSA = 10
 MARGIN = 0.2  # seven standard errors of an estimate from the registers
-COUNTERS = 1 << 21  # shingle counts that order the shingles of a text; they share counters in a large corpus
+COUNTERS = 1 << 20  # shingle counts that order the shingles of a text; they share counters in a large corpus
 FILTER_BITS = 1 << 28  # most bits of the filter of wanted ids: 32 MB at any corpus size
 EDGES = np.array([(i << 64) // BUCKETS for i in range(BUCKETS)], np.uint64)
 # For each bucket, the order in which it looks for a filled one when it is empty.
