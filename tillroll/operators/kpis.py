@@ -82,6 +82,8 @@ def filter_sales(
     sales = with_region(fact, dim_customer)
     if year not in (None, ""):
         y = int(year)
+        if "year" in sales.columns:  # a fact stored by year skips the other years' files
+            sales = sales.filter(F.col("year") == y)
         sales = sales.filter(
             (F.col("transaction_date") >= F.lit(dt.date(y, 1, 1)))
             & (F.col("transaction_date") < F.lit(dt.date(y + 1, 1, 1)))

@@ -1,8 +1,8 @@
 """Sales KPI queries over a source folder of raw inputs.
 
-Each query cleans and validates the raw inputs (lazily, as one plan), then
-reads the accepted fact rows and dimensions, exactly as the warehouse serves
-them after a refresh.
+Each query reads the published warehouse, which is refreshed first when the raw
+files have changed since. The fact is stored by year, so a chart of one year
+reads no other year's files.
 """
 
 from __future__ import annotations
@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import kpis
-from tillroll.plans.star import STAR_SCHEMA_SQL, star_from_source
+from tillroll.plans.star import STAR_SCHEMA_SQL, published_warehouse, stored_fact, warehouse_dir
+
+class Published:
+    """The published warehouse of a source folder: the fact, with its stored year, and the dimensions."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        tables = published_warehouse(spark, source_dir)
+        self.fact_sales = stored_fact(spark, warehouse_dir(spark, source_dir))
+        self.dim_product, self.dim_customer = tables["dim_product"], tables["dim_customer"]
+
 
 # Default filters of the dashboard's filtered charts when no parameter is given.
 NO_FILTER = {"year": None, "region": None}
@@ -18,51 +27,51 @@ NO_FILTER = {"year": None, "region": None}
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total revenue over all accepted sales (0 when there are none)."""
-    return kpis.total_revenue(star_from_source(spark, source_dir).fact_sales)
+    return kpis.total_revenue(Published(spark, source_dir).fact_sales)
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of accepted sale rows."""
-    return kpis.total_orders(star_from_source(spark, source_dir).fact_sales)
+    return kpis.total_orders(Published(spark, source_dir).fact_sales)
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact number of distinct buying customers."""
-    return kpis.total_customers(star_from_source(spark, source_dir).fact_sales)
+    return kpis.total_customers(Published(spark, source_dir).fact_sales)
 
 
 def approx_total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based estimate of the distinct buying customers (within 2%)."""
-    return kpis.approx_total_customers(star_from_source(spark, source_dir).fact_sales)
+    return kpis.approx_total_customers(Published(spark, source_dir).fact_sales)
 
 
 def avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean amount per accepted sale row."""
-    return kpis.avg_order_value(star_from_source(spark, source_dir).fact_sales)
+    return kpis.avg_order_value(Published(spark, source_dir).fact_sales)
 
 
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per customer state, highest first."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.revenue_by_region(star.fact_sales, star.dim_customer)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per calendar month, in time order."""
-    return kpis.monthly_sales(star_from_source(spark, source_dir).fact_sales)
+    return kpis.monthly_sales(Published(spark, source_dir).fact_sales)
 
 
 def monthly_sales_filtered(
     spark: SparkSession, source_dir: str, year: int | str | None = None, region: str | None = None
 ) -> DataFrame:
     """The dashboard trend chart: monthly revenue for an optional year and region."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.monthly_sales_filtered(star.fact_sales, star.dim_customer, year, region)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten product names with the highest revenue."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.top_products(star.fact_sales, star.dim_product)
 
 
@@ -70,19 +79,19 @@ def top_products_filtered(
     spark: SparkSession, source_dir: str, year: int | str | None = None, region: str | None = None
 ) -> DataFrame:
     """The dashboard top-products chart for an optional year and region."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.top_products_filtered(star.fact_sales, star.dim_product, star.dim_customer, year, region)
 
 
 def revenue_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue and sales of every region at once."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.revenue_by_region_month(star.fact_sales, star.dim_customer)
 
 
 def top_products_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten product names of every region and sale year."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.top_products_by_region_year(star.fact_sales, star.dim_product, star.dim_customer)
 
 
@@ -162,13 +171,13 @@ SELECT region, year, rank, product, revenue FROM ranked WHERE rank <= 10
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, sales and buyers per product category (categories exactly as stored)."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.revenue_by_attribute(star.fact_sales, star.dim_product, "product_id", "category")
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, sales and buyers per customer segment."""
-    star = star_from_source(spark, source_dir)
+    star = Published(spark, source_dir)
     return kpis.revenue_by_attribute(star.fact_sales, star.dim_customer, "customer_id", "segment")
 
 
@@ -189,12 +198,12 @@ GROUP BY c.segment ORDER BY revenue DESC, c.segment
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, the share of buyers with two or more accepted sales in it."""
-    return kpis.repeat_purchase_rate(star_from_source(spark, source_dir).fact_sales)
+    return kpis.repeat_purchase_rate(Published(spark, source_dir).fact_sales)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-purchase month's buyers who buy again in each later month."""
-    return kpis.cohort_retention(star_from_source(spark, source_dir).fact_sales)
+    return kpis.cohort_retention(Published(spark, source_dir).fact_sales)
 
 
 REPEAT_PURCHASE_RATE_SQL = STAR_SCHEMA_SQL + """

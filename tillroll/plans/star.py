@@ -10,12 +10,13 @@ import time
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import clean_customers, clean_products, clean_transactions
 from tillroll.operators.loading import accept_customers, accept_products, accept_sales
-from tillroll.schemas import WAREHOUSE_SCHEMAS
+from tillroll.schemas import FACT_SALES, WAREHOUSE_SCHEMAS
 from tillroll.session import dataset_dir
 from tillroll.sources.files import path_exists
 from tillroll.sources.raw import RawTables, raw_path
@@ -30,6 +31,7 @@ class StarSchema(NamedTuple):
     dim_customer: DataFrame
     fact_sales: DataFrame
     rejections: DataFrame
+    quarantine: DataFrame
     sale_verdicts: DataFrame
 
 
@@ -49,6 +51,13 @@ def build_star_schema(products: DataFrame, customers: DataFrame, transactions: D
         ct.rejected.select(F.lit("transactions").alias("table_name"), F.col("transaction_id").alias("id"), "reason")
     )
     rejections = prod.rejected.unionByName(cust.rejected).unionByName(sales.rejected)
+    quarantine = (
+        rejected_rows(cp, "product_id", prod.rejected)
+        .unionByName(rejected_rows(cc.clean, "customer_id", cust.rejected))
+        .unionByName(rejected_rows(ct.clean, "transaction_id", sales.rejected))
+        .unionByName(unreadable_rows(cc.rejected, "customer_id", "customers"))
+        .unionByName(unreadable_rows(ct.rejected, "transaction_id", "transactions"))
+    )
     return StarSchema(
         clean_products=cp,
         clean_customers=cc.clean,
@@ -58,15 +67,29 @@ def build_star_schema(products: DataFrame, customers: DataFrame, transactions: D
         dim_customer=cust.accepted,
         fact_sales=sales.accepted,
         rejections=rejections,
+        quarantine=quarantine,
         sale_verdicts=sales.verdicts,
     )
 
 
+def rejected_rows(clean: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
+    """Every clean row of the rejected ids, whole (as JSON in ``row``), with each reason."""
+    rows = clean.select(F.col(key).alias("id"), F.to_json(F.struct("*")).alias("row"))
+    return rows.join(rejected, "id").select("table_name", "id", "reason", "row")
+
+
+def unreadable_rows(rejected: DataFrame, key: str, table: str) -> DataFrame:
+    """Rows that cleaning set aside, in the form of the quarantine."""
+    row = F.to_json(F.struct(*(c for c in rejected.columns if c != "reason")))
+    return rejected.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), "reason", row.alias("row"))
+
+
 def star_from_source(spark: SparkSession, source_dir: str) -> StarSchema:
     raw = RawTables(spark, source_dir)
     return build_star_schema(raw.products, raw.customers, raw.transactions)
 
 
+PUBLISHED = "published_at bigint, snapshot string, inputs string"
 WAREHOUSE_TABLES = ("dim_product", "dim_customer", "fact_sales", "quarantine")
 
 
@@ -75,7 +98,7 @@ def load_star_schema(star: StarSchema, warehouse_dir: str, inputs: str = "") ->
 
     All three inputs are validated before any table is written: the verdicts
     are part of each table's plan, and readers keep seeing the previous
-    snapshot until the pointer file names the new one. A stop part-way leaves
+    snapshot until the list of published snapshots names the new one. A stop part-way leaves
     an unpublished folder; a rerun writes the same tables again. Returns the
     paths of the published tables.
     """
@@ -88,8 +111,10 @@ def load_star_schema(star: StarSchema, warehouse_dir: str, inputs: str = "") ->
     verdicts = star.sale_verdicts.persist()
     star.dim_product.write.mode("overwrite").parquet(paths["dim_product"])
     star.dim_customer.write.mode("overwrite").parquet(paths["dim_customer"])
-    star.fact_sales.write.mode("overwrite").parquet(paths["fact_sales"])
-    star.rejections.write.mode("overwrite").parquet(paths["quarantine"])
+    # Stored by year, so that a chart of one year opens no other year's files.
+    by_year = star.fact_sales.withColumn("year", F.year("transaction_date")).hint("rebalance", "year")
+    by_year.write.mode("overwrite").partitionBy("year").parquet(paths["fact_sales"])
+    star.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
     verdicts.unpersist()
     _publish(spark, warehouse_dir, snapshot, inputs)
     return paths
@@ -103,12 +128,21 @@ def input_state(spark: SparkSession, source_dir: str) -> str:
 
 
 def _publish(spark: SparkSession, warehouse_dir: str, snapshot: str, inputs: str) -> None:
-    pointer = f"{warehouse_dir.rstrip('/')}/_current"
-    spark.createDataFrame([(snapshot, inputs)], "snapshot string, inputs string").coalesce(1).write.mode("overwrite").json(pointer)
+    """Add the snapshot to the list of published ones; readers never find the list missing."""
+    entry = spark.createDataFrame([(time.time_ns(), snapshot, inputs)], PUBLISHED)
+    entry.coalesce(1).write.mode("append").json(f"{warehouse_dir.rstrip('/')}/_published")
+
+
+def latest_published(spark: SparkSession, warehouse_dir: str) -> Row | None:
+    """``snapshot`` and ``inputs`` of the last refresh, or None when there was none."""
+    path = f"{warehouse_dir.rstrip('/')}/_published"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(PUBLISHED).json(path).orderBy(F.desc("published_at")).first()
 
 
 def current_snapshot(spark: SparkSession, warehouse_dir: str) -> str:
-    row = spark.read.schema("snapshot string").json(f"{warehouse_dir.rstrip('/')}/_current").first()
+    row = latest_published(spark, warehouse_dir)
     if row is None:
         raise FileNotFoundError(f"no published warehouse under {warehouse_dir}")
     return f"{warehouse_dir.rstrip('/')}/{row.snapshot}"
@@ -117,7 +151,14 @@ def current_snapshot(spark: SparkSession, warehouse_dir: str) -> str:
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The published tables of the latest refresh."""
     base = current_snapshot(spark, warehouse_dir)
-    return {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
+    tables = {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
+    return tables | {"fact_sales": stored_fact(spark, warehouse_dir).drop("year")}
+
+
+def stored_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The published fact with the ``year`` it is stored by; a filter on it skips the other years' files."""
+    stored = T.StructType([*FACT_SALES.fields, T.StructField("year", T.IntegerType())])
+    return spark.read.schema(stored).parquet(f"{current_snapshot(spark, warehouse_dir)}/fact_sales")
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
@@ -129,11 +170,9 @@ def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = Fa
     when nothing has been published yet or when the raw files have changed since."""
     target = warehouse_dir(spark, source_dir)
     inputs = input_state(spark, source_dir)
-    pointer = f"{target}/_current"
-    if not refresh and path_exists(spark, pointer):
-        published = spark.read.schema("inputs string").json(pointer).first()
-        if published and published.inputs == inputs:
-            return read_warehouse(spark, target)
+    published = None if refresh else latest_published(spark, target)
+    if published and published.inputs == inputs:
+        return read_warehouse(spark, target)
     load_star_schema(star_from_source(spark, source_dir), target, inputs)
     return read_warehouse(spark, target)
 

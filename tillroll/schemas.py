@@ -97,6 +97,7 @@ QUARANTINE = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("id", T.LongType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("row", T.StringType()),
 ])
 
 WAREHOUSE_SCHEMAS = {

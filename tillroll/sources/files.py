@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +64,54 @@ def csv_scan(
     return df.select(*cols)
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, lines_may_break: bool = True) -> DataFrame:
+    """Read a headed CSV export with declared types; ``broken_line`` holds what does not fit them.
+
+    Null tokens become null in every column. A line with too few or too many fields, or with text
+    in a numeric or time column, keeps its fields as null and is returned as it was written in
+    ``broken_line``, which is null for all other lines. A header that differs from the schema
+    raises an error. With ``lines_may_break`` fields may hold line breaks, and one task reads each
+    file; without it large files are split.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", lines_may_break)
+        .option("enforceSchema", "false")
+        .option("columnNameOfCorruptRecord", "broken_line")
+        .schema(text.add("broken_line", T.StringType()))
+        .csv(path)
+    )
+    fields = {f.name: F.when(~F.col(f.name).isin(CSV_NULL_TOKENS), F.col(f.name)) for f in schema.fields}
+    typed = {f.name: fields[f.name].try_cast(f.dataType) for f in schema.fields}
+    unfit = [fields[name].isNotNull() & typed[name].isNull() for name in fields]
+    written = F.to_csv(F.struct(*schema.names), {"escape": '"'})
+    broken = F.coalesce("broken_line", F.when(reduce(Column.__or__, unfit), written))
+    rows = rows.select(broken.alias("broken_line"), *(c.alias(name) for name, c in typed.items()))
+    return rows.select(*(F.when(F.col("broken_line").isNull(), F.col(name)).alias(name) for name in schema.names), "broken_line")
+
+
+# Null is written as an empty field and empty text as a quoted one.
+_EXACT_CSV_OPTIONS = _CSV_OPTIONS | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def exact_csv_sink(df: DataFrame, path: str) -> None:
+    """Write a headed CSV from which ``exact_csv_scan`` gets the same rows, replacing an earlier copy.
+
+    The only loss CSV allows: a row whose single column is null is an empty line, which readers skip.
+    """
+    df.write.mode("overwrite").options(**_EXACT_CSV_OPTIONS).csv(path)
+
+
+def exact_csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what ``exact_csv_sink`` wrote."""
+    # An empty field is read as this text, which no value has, and so told from a quoted one.
+    missing = "\u0000missing\u0000"
+    return spark.read.options(**_EXACT_CSV_OPTIONS).option("nullValue", missing).schema(schema).csv(path)
+
+
 def list_as_text(c) -> F.Column:
     """An array written as ``[a, b, c]``."""
     return F.concat(F.lit("["), F.array_join(c.cast("array<string>"), ", "), F.lit("]"))
