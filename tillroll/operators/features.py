@@ -83,9 +83,9 @@ def churn_dataset(priced: DataFrame, customers: DataFrame, days: int = 90) -> Da
     )
 
 
-def scoring_features(fact: DataFrame, customer_age: int = 365) -> DataFrame:
-    """Features at scoring time from the accepted fact, with a fixed customer age."""
-    today = latest_sale(fact)
+def scoring_features(fact: DataFrame, customer_age: int = 365, today: F.Column | None = None) -> DataFrame:
+    """Features at scoring time (default: the latest sale) from the accepted fact, with a fixed customer age."""
+    today = latest_sale(fact) if today is None else today
     return (
         fact.groupBy("customer_id")
         .agg(
