@@ -98,10 +98,9 @@ def test_merge_result_does_not_depend_on_the_drops(spark, scratch_dir):
     cut = raw.approxQuantile("transaction_id", [0.5], 0.0)[0]
 
     def merged(parts, name):
-        state, quarantine = f"{scratch_dir}/{name}/state", f"{scratch_dir}/{name}/q"
-        for i, part in enumerate(parts):
-            increments.apply_drop(part, *dims, state, quarantine, str(i))
-        return sorted(tuple(r) for r in increments.merged_fact(spark, state).collect())
+        for part in parts:
+            increments.apply_drop(part, *dims, f"{scratch_dir}/{name}")
+        return sorted(tuple(r) for r in increments.merged_fact(spark, f"{scratch_dir}/{name}").collect())
 
     whole = merged([raw], "whole")
     halves = merged([raw.filter(F.col("transaction_id") >= cut), raw.filter(F.col("transaction_id") < cut)], "halves")

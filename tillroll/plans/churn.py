@@ -308,16 +308,19 @@ def score_customers(features: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def current_scores(spark: SparkSession, source_dir: str, fact: DataFrame) -> DataFrame:
+    """Scores of every buyer of the fact; without buyers there are none, and no model is needed."""
+    features = ft.scoring_features(fact)
+    if features.isEmpty():
+        return spark.createDataFrame([], SCORES_SCHEMA)
+    return score_customers(features, load_churn_model(spark, source_dir))
+
+
 def score_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every buyer of the warehouse fact with the saved model and publish the
-    scores as JSON records; returns the published rows. Without buyers there is nothing
-    to score, and no model is needed."""
-    features = ft.scoring_features(published_warehouse(spark, source_dir)["fact_sales"])
+    scores as JSON records; returns the published rows."""
     path = scores_path(spark, source_dir)
-    if features.isEmpty():
-        json_sink(spark.createDataFrame([], SCORES_SCHEMA), path)
-    else:
-        json_sink(score_customers(features, load_churn_model(spark, source_dir)), path)
+    json_sink(current_scores(spark, source_dir, published_warehouse(spark, source_dir)["fact_sales"]), path)
     return json_scan(spark, path, SCORES_SCHEMA)
 
 

@@ -1,50 +1,36 @@
-"""Incremental load: upsert drops of raw transactions into the fact table by id.
+"""Incremental load: merge drops of raw transactions into the fact table by transaction id.
 
-The fact's working copy holds, per transaction id, the valid version with the
-latest arrival and a ``tied`` flag for ids whose two valid versions share that
-arrival time. Merging a drop takes, per id, the later arrival; equal arrivals
-with different versions mark a tie. That merge is associative, commutative and
-idempotent, so the result does not depend on how rows are split into drops,
-and reapplying a drop (after a stop, say) changes nothing.
+Each run reads only rows that arrived since the last one, keeps per sale the valid version with
+the latest arrival, and adds these as a run of its own. The fact is the merge of all runs: the
+latest arrival of each sale wins, and two versions with the same arrival tie. This merge does not
+depend on how rows are split into drops, and applying a drop again changes nothing.
 
-Storage is partitioned by blocks of consecutive ids (ids grow with sale date),
-so a drop rewrites only the blocks its ids fall in.
+A run counts from the moment it is entered in the list of applied runs, its last step. A stop
+before that leaves files that nobody reads, and no run ever changes the files of another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from tillroll.operators.loading import sale_versions
-from tillroll.plans.star import STAR_SCHEMA_SQL, published_warehouse
+from tillroll.plans.star import STAR_SCHEMA_SQL, input_state, published_warehouse
+from tillroll.schemas import MONEY
 from tillroll.session import checkpoint_dir, dataset_dir
-from tillroll.schemas import RAW_TRANSACTIONS
+from tillroll.sources.files import path_exists
 from tillroll.sources.raw import RawTables
 
 VERSION_COLUMNS = ["customer_id", "product_id", "quantity", "total_amount", "transaction_date"]
-STATE_COLUMNS = ["transaction_id", *VERSION_COLUMNS, "received_at", "tied"]
-DEFAULT_BLOCK_IDS = 1 << 16
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("total_amount", T.DecimalType(12, 2)),
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("tied", T.BooleanType()),
-        T.StructField("id_block", T.LongType()),
-    ]
+STATE_SCHEMA = (
+    "transaction_id bigint, customer_id bigint, product_id bigint, quantity int, total_amount decimal(12,2),"
+    " transaction_date date, received_at timestamp, tied boolean"
 )
-
-
-def _block(col: str, block_ids: int) -> F.Column:
-    return F.floor(F.col(col) / F.lit(block_ids)).cast("bigint")
+APPLIED_SCHEMA = "applied_at bigint, run string, whole boolean, dimensions string, inputs string, until timestamp"
+RUNS_BEFORE_MERGE = 20  # then a run holds the merge of all, so that readers open few runs
 
 
 def drop_candidates(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,150 +57,88 @@ def drop_candidates(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return candidates, invalid
 
 
-def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per id: the later arrival wins; equal arrivals tie unless the versions agree."""
-    c, n = current.alias("c"), incoming.alias("n")
-    joined = c.join(n, F.col("c.transaction_id") == F.col("n.transaction_id"), "full_outer")
-    take_new = F.col("c.transaction_id").isNull() | (
-        F.col("n.transaction_id").isNotNull() & (F.col("n.received_at") > F.col("c.received_at"))
-    )
-    same_time = F.col("c.transaction_id").isNotNull() & F.col("n.transaction_id").isNotNull() & (
-        F.col("n.received_at") == F.col("c.received_at")
+def applied_runs(spark: SparkSession, root: str, dimensions: str) -> list[Row]:
+    """The runs that make up the fact, oldest first: none when products or customers have changed since."""
+    if not path_exists(spark, f"{root}/applied"):
+        return []
+    runs = spark.read.schema(APPLIED_SCHEMA).json(f"{root}/applied").where(F.col("dimensions") == dimensions)
+    last_whole = runs.select(F.max(F.when(F.col("whole"), F.col("applied_at")))).scalar()
+    return runs.where(F.col("applied_at") >= F.coalesce(last_whole, F.lit(0))).orderBy("applied_at").collect()
+
+
+def merged_state(spark: SparkSession, root: str, runs: list[Row]) -> DataFrame:
+    """Per sale the version with the latest arrival of all runs; ``tied`` if there are several."""
+    if not runs:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    rows = spark.read.schema(STATE_SCHEMA).parquet(*(f"{root}/runs/{r.run}" for r in runs))
+    latest = Window.partitionBy("transaction_id").orderBy(F.desc("received_at"))
+    last = rows.withColumn("place", F.rank().over(latest)).where("place = 1").drop("place")
+    version = F.struct(*VERSION_COLUMNS)
+    tied = (F.min(version) != F.max(version)) | F.max("tied")
+    return last.groupBy("transaction_id").agg(F.min(version).alias("v"), F.max("received_at").alias("received_at"), tied.alias("tied")).select(
+        "transaction_id", "v.*", "received_at", "tied"
     )
-    differ = F.lit(False)
-    for col in VERSION_COLUMNS:
-        differ = differ | ~F.col(f"c.{col}").eqNullSafe(F.col(f"n.{col}"))
-    cols = [F.when(take_new, F.col(f"n.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in STATE_COLUMNS[:-1]]
-    tied = (
-        F.when(take_new, F.col("n.tied"))
-        .when(same_time, F.col("c.tied") | F.col("n.tied") | differ)
-        .otherwise(F.col("c.tied"))
-        .alias("tied")
-    )
-    return joined.select(*cols, tied)
-
-
-def apply_drops(
-    rows: DataFrame,
-    dim_product: DataFrame,
-    dim_customer: DataFrame,
-    state_path: str,
-    quarantine_path: str,
-    drop_col: str = "drop",
-    block_ids: int = DEFAULT_BLOCK_IDS,
-) -> None:
-    """Upsert pending drops (rows tagged with their drop id in ``drop_col``) into the
-    working copy at ``state_path``, rewriting only the id blocks they touch, and
-    record each drop's invalid versions under ``quarantine_path/<drop_col>=<id>``.
-
-    Because the merge is order-independent, several pending drops are merged in
-    one pass with the same result as applying them one by one in arrival order.
+
+
+def apply_drop(rows: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, root: str, dimensions: str = "", inputs: str = "") -> None:
+    """Merge raw transaction rows into the fact kept under ``root``.
+
+    Invalid versions go to ``root/quarantine`` with their reason, as do the sales that tie once
+    this drop is merged. ``dimensions`` names the state of products and customers that the rows
+    are checked against, ``inputs`` that of the files they come from.
     """
     spark = rows.sparkSession
-    versions = (
-        sale_versions(rows.repartition("transaction_id"), dim_product, dim_customer, "latest", [drop_col])
-        .withColumn("id_block", _block("transaction_id", block_ids))
-        .persist()
-    )
+    run, runs = uuid.uuid4().hex, applied_runs(spark, root, dimensions)
+    versions = sale_versions(rows.repartition("transaction_id"), dim_product, dim_customer, "latest").persist()
     candidates, invalid = drop_candidates(versions)
-    (
-        invalid.select(
-            "transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason",
-            drop_col,
-        )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(drop_col)
-        .parquet(quarantine_path)
-    )
-    blocks = [r[0] for r in versions.filter(F.col("reason").isNull()).select("id_block").distinct().collect()]
-    if blocks:
-        try:
-            current = (
-                spark.read.schema(STATE_SCHEMA)
-                .parquet(state_path)
-                .filter(F.col("id_block").isin(blocks))
-                .drop("id_block")
-            )
-        except AnalysisException:
-            current = spark.createDataFrame([], candidates.schema)
-        merged = merge_states(current, candidates).withColumn("id_block", _block("transaction_id", block_ids))
-        # Dynamic partition overwrite stages the new block files and swaps them in at
-        # commit, after every task has read the old ones.
-        (
-            merged.repartition("id_block")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("id_block")
-            .parquet(state_path)
-        )
+    candidates.write.parquet(f"{root}/runs/{run}")
+    columns = ["transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason"]
+    until = versions.agg(F.max("received_at")).first()[0]
+    whole = len(runs) >= RUNS_BEFORE_MERGE
+    merged = merged_state(spark, root, [*runs, Row(run=run)])
+    own_ids = versions.select("transaction_id").distinct()
+    ties = merged.where("tied").join(own_ids, "transaction_id", "left_semi").withColumn("reason", F.lit("tie"))
+    ties = ties.withColumn("transaction_date", F.col("transaction_date").cast("string"))
+    invalid.select(columns).unionByName(ties.select(columns)).write.parquet(f"{root}/quarantine/run={run}")
+    if whole:
+        merged.write.parquet(f"{root}/runs/{run}-merged")
+        run = f"{run}-merged"
     versions.unpersist()
+    until = max((t for t in (until, *(r.until for r in runs)) if t), default=None)
+    entry = spark.createDataFrame([(time.time_ns(), run, whole, dimensions, inputs, until)], APPLIED_SCHEMA)
+    entry.coalesce(1).write.mode("append").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{root}/applied")
 
 
-def apply_drop(
-    drop: DataFrame,
-    dim_product: DataFrame,
-    dim_customer: DataFrame,
-    state_path: str,
-    quarantine_path: str,
-    drop_id: str,
-    block_ids: int = DEFAULT_BLOCK_IDS,
-) -> None:
-    """Upsert one drop (see ``apply_drops``)."""
-    apply_drops(
-        drop.withColumn("drop", F.lit(drop_id)), dim_product, dim_customer, state_path, quarantine_path, "drop", block_ids
-    )
-
+def merged_fact(spark: SparkSession, root: str, dimensions: str = "") -> DataFrame:
+    """The fact rows: every sale with a valid version, unless two tie."""
+    state = merged_state(spark, root, applied_runs(spark, root, dimensions))
+    return state.where("NOT tied").withColumn("total_amount", F.col("total_amount").cast(MONEY)).drop("tied")
 
-def merged_fact(spark: SparkSession, state_path: str) -> DataFrame:
-    """The fact rows of the working copy: every id with an untied valid version."""
-    return spark.read.schema(STATE_SCHEMA).parquet(state_path).filter(~F.col("tied")).select(
-        "transaction_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        F.col("total_amount").cast(T.DecimalType(12, 2)).alias("total_amount"),
-        "transaction_date",
-        "received_at",
-    )
 
+def state_of(*tables: DataFrame) -> str:
+    """A checksum of the tables' rows."""
+    sums = [t.agg(F.coalesce(F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)")), F.lit(0))).first()[0] for t in tables]
+    return "-".join(map(str, sums))
 
-def land_monthly_drops(transactions: DataFrame, landing: str) -> list[str]:
-    """Lay raw rows out as one drop per calendar month of arrival (UTC), so each
-    drop is read on its own; returns the drop ids in arrival order."""
-    (
-        transactions.withColumn("drop", F.date_format("received_at", "yyyy-MM"))
-        .repartition("drop")
-        .write.mode("overwrite")
-        .partitionBy("drop")
-        .parquet(landing)
-    )
-    spark = transactions.sparkSession
-    return [r[0] for r in spark.read.parquet(landing).select("drop").distinct().orderBy("drop").collect()]
 
+def merge_sales_increments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the raw transactions that arrived since the last run into the fact; returns the fact.
 
-def merge_sales_increments(
-    spark: SparkSession, source_dir: str, block_ids: int = DEFAULT_BLOCK_IDS, one_by_one: bool = False
-) -> DataFrame:
-    """Merge the raw transactions, landed as monthly drops by arrival, into the
-    fact's working copy, corrections replacing earlier versions; returns the
-    merged fact. Pending drops are merged together (``one_by_one`` applies them
-    in arrival order instead; the result is the same)."""
+    Corrections replace earlier versions. When accepted products or customers have changed, older
+    sales may count or not count for it, so all rows are merged anew.
+    """
     checkpoint_dir(spark)
     tables = published_warehouse(spark, source_dir)
-    dim_product, dim_customer = tables["dim_product"], tables["dim_customer"]
-    out = f"{dataset_dir(spark, source_dir)}/increments"
-    landing = f"{out}/landing"
-    drops = land_monthly_drops(RawTables(spark, source_dir).transactions, landing)
-    landed = T.StructType([*RAW_TRANSACTIONS.fields, T.StructField("drop", T.StringType())])
-    pending = spark.read.schema(landed).parquet(landing)
-    if one_by_one:
-        for drop_id in drops:
-            rows = pending.filter(F.col("drop") == drop_id)
-            apply_drops(rows, dim_product, dim_customer, f"{out}/state", f"{out}/quarantine", "drop", block_ids)
-    else:
-        apply_drops(pending, dim_product, dim_customer, f"{out}/state", f"{out}/quarantine", "drop", block_ids)
-    return merged_fact(spark, f"{out}/state")
+    dims = tables["dim_product"], tables["dim_customer"]
+    root = f"{dataset_dir(spark, source_dir)}/increments"
+    dimensions, inputs = state_of(*dims), input_state(spark, source_dir)
+    runs = applied_runs(spark, root, dimensions)
+    if not runs or runs[-1].inputs != inputs:
+        rows = RawTables(spark, source_dir).transactions
+        # Rows of the last moment are read again: more of them may have arrived since.
+        known = max((r.until for r in runs if r.until), default=None)
+        apply_drop(rows if known is None else rows.where(F.col("received_at") >= F.lit(known)), *dims, root, dimensions, inputs)
+    return merged_fact(spark, root, dimensions)
 
 
 # Reference SQL (DuckDB): the final merged fact over the raw tables.

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import evaluation as ev
-from tillroll.operators import features as ft
 from tillroll.operators import kpis
 from tillroll.plans import baskets, churn
 from tillroll.plans.baskets import BASKET_ITEMSETS_SQL
@@ -42,7 +41,6 @@ def route_results(spark: SparkSession, source_dir: str, route_dir: str) -> dict[
     """The DataFrame behind each route (the churn card reads the published scores)."""
     tables = published_warehouse(spark, source_dir)
     fact, dim_customer, dim_product = tables["fact_sales"], tables["dim_customer"], tables["dim_product"]
-    model = churn.load_churn_model(spark, source_dir)
     return {
         "/total-revenue": kpis.total_revenue(fact),
         "/total-orders": kpis.total_orders(fact),
@@ -51,7 +49,7 @@ def route_results(spark: SparkSession, source_dir: str, route_dir: str) -> dict[
         "/revenue-by-region": kpis.revenue_by_region(fact, dim_customer),
         "/monthly-sales": kpis.monthly_sales_filtered(fact, dim_customer),
         "/top-products": kpis.top_products_filtered(fact, dim_product, dim_customer),
-        "/predict-churn": churn.score_customers(ft.scoring_features(fact), model),
+        "/predict-churn": churn.current_scores(spark, source_dir, fact),
         "/market-basket": baskets.serve_basket_rules(spark, source_dir),
     }
 
