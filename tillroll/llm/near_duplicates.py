@@ -334,12 +334,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     crowded = bands.where("members > 2").select("id").distinct()
     texts = saved(texts_of(documents, crowded).join(crowded.toDF("doc_id"), "doc_id", "left_semi"))
     apart = pairs.union(pairs_apart(texts, group_of, width, percent)).distinct()
-    apart = saved(likely(apart, compared, percent).join(checked, ["id", "other"], "left_anti"))
+    apart = saved(across(likely(apart, compared, percent).join(checked, ["id", "other"], "left_anti"), group_of))
     # One link joins two groups: the likeliest pair of each two goes first and spares most others.
-    for choose in (likeliest, lambda pairs: pairs.select("id", "other")):
-        found = links_among(choose(across(apart, group_of)))
-        if not found.isEmpty():
-            group_of = joined(group_of, found)
+    found = links_among(saved(likeliest(apart)))
+    if not found.isEmpty():
+        group_of = joined(group_of, found)
+        apart = saved(across(apart.select("id", "other"), group_of))
+    found = links_among(apart.select("id", "other"))
+    if not found.isEmpty():
+        group_of = joined(group_of, found)
     first = classes.select("shape", F.col("doc_id").alias("node"))
     return (
         signed.join(first, "shape", "left")
