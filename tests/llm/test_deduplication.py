@@ -143,6 +143,15 @@ def test_shared_lines_are_removed_and_reject_their_documents(spark):
     assert [cleaned[i] for i in range(5)] == prose and cleaned[10] == "Home | About us" and cleaned[11] is None
 
 
+def test_rows_that_repeat_an_id_are_judged_each(spark):
+    menu = [(i, f"home and contact pages\nnumber {i}", "a") for i in range(5)]
+    mostly_own = "home and contact pages\n" + " ".join(f"own{i}" for i in range(6))
+    mostly_shared = "home and contact pages\nshort end"
+    docs = spark.createDataFrame([*menu, (9, mostly_own, "a"), (9, mostly_own, "a"), (9, mostly_shared, "a"), (None, mostly_own, "a")], "doc_id long, text string, source string")
+    rows = line_frequency.check_quality(docs, limit=3, min_words=1).where("doc_id = 9 or doc_id is null").collect()
+    assert sorted((r.n_words, r.n_frequent_words, r.kept) for r in rows) == [(6, 4, False)] + [(10, 4, True)] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_duplicates.exact_duplicates(none), near_duplicates.near_duplicates(none), repeated_passages.remove_repeated_passages(none), line_frequency.check_quality(none)):

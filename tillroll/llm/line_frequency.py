@@ -23,10 +23,10 @@ def line_key(source: Column, line: Column) -> Column:
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, ``document`` (hash of the text), ``line`` (hash with the host) and ``words``."""
+    """Every line with a word: ``doc_id``, ``document`` (hash of the text), ``at`` (place), ``line`` (hash with the host) and ``words``."""
     return (
-        documents.select("doc_id", "source", F.xxhash64("text").alias("document"), F.explode(F.split("text", "\n")).alias("raw"))
-        .select("doc_id", "document", line_key(F.col("source"), F.col("raw")).alias("line"), F.regexp_count("raw", F.lit(WORD)).alias("words"))
+        documents.select("doc_id", "source", F.xxhash64("text").alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+        .select("doc_id", "document", "at", line_key(F.col("source"), F.col("raw")).alias("line"), F.regexp_count("raw", F.lit(WORD)).alias("words"))
         .where("words > 0")
     )
 
@@ -42,10 +42,12 @@ def frequent_lines(lines: DataFrame, limit: int) -> DataFrame:
 def frequent_of(documents: DataFrame, limit: int) -> DataFrame:
     """Per ``doc_id`` with any: ``lost``, the words in its lines above the limit, and those ``lines``."""
     lines = document_lines(documents)
+    # A set of places counts the lines of a repeated row once.
+    lost = F.aggregate(F.collect_set(F.struct("at", "words")), F.lit(0).cast("bigint"), lambda total, line: total + line["words"])
     return (
         join_groups(lines, frequent_lines(lines, limit), "line", "left_semi")
         .groupBy("doc_id")
-        .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("lines"))
+        .agg(lost.alias("lost"), F.collect_set("line").alias("lines"))
     )
 
 
@@ -109,13 +111,16 @@ def check_quality(documents: DataFrame, limit: int = 50, min_words: int = 50) ->
     source of its own. Repeated rows are judged each.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    lost = frequent_of(documents, limit).select(F.col("doc_id").alias("id"), "lost")
+    # Rows that share an id but not a text or source are told apart by their content.
+    rows = documents.select(F.struct("doc_id", F.xxhash64(F.col("source").isNull(), "source", "text").alias("content")).alias("doc_id"), "text", "source")
+    lost = frequent_of(rows, limit).select(F.col("doc_id").alias("id"), "lost")
     return (
-        text_measures(documents)
+        text_measures(rows)
         .join(lost, F.expr("doc_id <=> id"), "left")
         .withColumn("n_frequent_words", F.coalesce("lost", F.lit(0)).cast("bigint"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (2 * F.col("n_frequent_words") <= F.col("n_words")))
+        .withColumn("doc_id", F.col("doc_id.doc_id"))
         .drop("id", "lost")
     )
 
