@@ -10,6 +10,7 @@ from tests.conftest import source
 from tillroll.operators import churn_model as cm
 from tillroll.plans import churn
 from tillroll.schemas import CHURN_FEATURES
+from tillroll.session import packed
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,12 @@ def test_split_is_disjoint_complete_and_partition_free(spark):
     assert a == b and len(a) == 20000
     share = sum(1 for v in a.values() if v == "test") / len(a)
     assert 0.18 < share < 0.22
+
+
+def test_training_passes_run_a_few_full_tasks(spark):
+    ids = spark.range(1000).repartition(60).persist()
+    few = packed(ids)
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert packed(ids, rows_per_task=50).rdd.getNumPartitions() == 20
+    assert sorted(r.id for r in few.collect()) == list(range(1000))
+    ids.unpersist()
