@@ -79,3 +79,12 @@ def test_warehouse_sql_runs_over_the_published_views(spark, scratch_dir):
     ).first()
     sold = {r.product_id for r in star.fact_sales.collect()}
     assert unsold.n == sum(r.product_id not in sold and r.price >= 0 for r in star.dim_product.collect())
+
+
+def test_sales_meet_by_id_only_once(spark):
+    star = build_star_schema(fx.products(spark), fx.customers(spark), fx.sales(spark))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        star.fact_sales.explain("simple")
+    shuffles = [line for line in out.getvalue().splitlines() if "Exchange hashpartitioning(transaction_id" in line]
+    assert len(shuffles) == 1

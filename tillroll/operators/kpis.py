@@ -174,16 +174,21 @@ def top_products_by_region_year(
 ) -> DataFrame:
     """Top k product names by revenue within every region and sale year.
 
-    The rank filter lets Spark keep only k rows per group in each task before
-    the window's shuffle.
+    Sales are summed per product id before they meet the names, so single sales are
+    not moved for that. The rank filter lets Spark keep only k rows per group in each
+    task before the window's shuffle.
     """
-    per_name = (
+    per_product = (
         with_region(fact, dim_customer)
-        .join(dim_product.select("product_id", F.col("name").alias("product")), "product_id")
         .withColumn("year", F.year("transaction_date").cast(T.IntegerType()))
-        .groupBy("region", "year", "product")
+        .groupBy("region", "year", "product_id")
         .agg(money_total("total_amount").alias("revenue"))
     )
+    per_name = (
+        per_product.join(dim_product.select("product_id", F.col("name").alias("product")), "product_id")
+        .groupBy("region", "year", "product")
+        .agg(money_total("revenue").alias("revenue"))
+    )
     w = Window.partitionBy("region", "year").orderBy(F.desc("revenue"), F.asc("product"))
     return (
         per_name.withColumn("rank", F.row_number().over(w).cast(T.IntegerType()))
