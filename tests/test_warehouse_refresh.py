@@ -4,12 +4,14 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tests.conftest import source
 from tillroll.plans import warehouse
-from tillroll.plans.star import build_star_schema, current_snapshot, load_star_schema, read_warehouse
+from tillroll.plans.star import build_star_schema, current_snapshot, load_star_schema, read_warehouse, stored_sales
+from tillroll.session import clustered
 
 
 def rows(df):
@@ -88,3 +90,43 @@ def test_sales_meet_by_id_only_once(spark):
         star.fact_sales.explain("simple")
     shuffles = [line for line in out.getvalue().splitlines() if "Exchange hashpartitioning(transaction_id" in line]
     assert len(shuffles) == 1
+
+
+def test_sales_that_cannot_be_checked_keep_the_published_tables(spark, scratch_dir):
+    star = build_star_schema(fx.products(spark), fx.customers(spark), fx.sales(spark))
+    load_star_schema(star, scratch_dir)
+    published = current_snapshot(spark, scratch_dir)
+    # made-up bad input: a division by zero under ANSI mode fails the refresh mid-way
+    broken = star._replace(clean_sales=star.clean_sales.withColumn("quantity", (F.col("quantity") / F.lit(0)).cast("int")))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        load_star_schema(broken, scratch_dir)
+    assert current_snapshot(spark, scratch_dir) == published
+
+
+def test_a_refresh_stores_refused_sales_apart_from_the_fact(spark, scratch_dir):
+    sales = fx.sales(spark, [(1, 1, 1, 2, "2024-12-15"), (2, 9, 1, 1, "2024-12-15"), (3, 1, 1, 1, "2025-12-15"), (3, 1, 1, 2, "2025-12-15")])
+    load_star_schema(build_star_schema(fx.products(spark), fx.customers(spark), sales), scratch_dir)
+    stored = stored_sales(spark, current_snapshot(spark, scratch_dir)).collect()
+    assert sorted((r.transaction_id, r.quantity, r.reasons, r.received_at is None) for r in stored) == [
+        (1, 2, None, True),
+        (2, 1, ["product_not_accepted"], False),
+        (3, 1, ["several_versions"], False),
+        (3, 2, ["several_versions"], False),
+    ]
+    tables = read_warehouse(spark, scratch_dir)
+    assert [r.transaction_id for r in tables["fact_sales"].collect()] == [1]
+    assert sorted(r.id for r in tables["quarantine"].collect()) == [2, 3, 3]
+
+
+def test_larger_tables_are_brought_together_in_more_tasks(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 300)
+    by_key = clustered(rows, "key", rows_per_task=50)
+    assert by_key.rdd.getNumPartitions() == 20
+    assert by_key.groupBy("key").count().count() == 300
+
+
+def test_dimensions_do_not_pass_through_the_driver(spark):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        build_star_schema(fx.products(spark), fx.customers(spark), fx.sales(spark)).fact_sales.explain("simple")
+    assert "BroadcastExchange" not in out.getvalue()
