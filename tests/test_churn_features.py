@@ -29,3 +29,9 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_churn_query_matches_reference_sql(spark, scale, name, query, sql):
     assert_same_rows(query(spark, source(scale)), source(scale), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_training_table_of_the_published_sales(spark, scale):
+    churn.published_warehouse(spark, source(scale), refresh=True)
+    assert_same_rows(churn.published_churn_dataset(spark, source(scale)), source(scale), churn.BUILD_CHURN_DATASET_SQL)

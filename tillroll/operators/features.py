@@ -71,7 +71,8 @@ def churn_dataset(priced: DataFrame, customers: DataFrame, days: int = 90) -> Da
     labelled = aggregates.withColumn("recency", days_between(today, "last_purchase")).withColumn(
         "churn", F.when(F.col("recency") > days, 1).otherwise(0).cast(T.IntegerType())
     )
-    joins = customers.select("customer_id", "join_date").distinct()
+    # Both sides lie together by customer already, and either may be large.
+    joins = customers.select("customer_id", "join_date").distinct().hint("merge")
     return labelled.join(joins, "customer_id", "left").select(
         "customer_id",
         "total_spend",

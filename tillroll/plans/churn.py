@@ -13,12 +13,22 @@ from tillroll.operators import churn_model as cm
 from tillroll.operators import evaluation as ev
 from tillroll.operators import features as ft
 from tillroll.operators import kpis
+from tillroll.operators.cleaning import clean_customers, clean_products
 from tillroll.operators.loading import price_sales
 from tillroll.operators.quality import null_profile
-from tillroll.plans.star import STAR_SCHEMA_SQL, StarSchema, published_warehouse, star_from_source
+from tillroll.plans.star import (
+    STAR_SCHEMA_SQL,
+    StarSchema,
+    current_snapshot,
+    published_warehouse,
+    star_from_source,
+    stored_sales,
+    warehouse_dir,
+)
 from tillroll.schemas import CHURN_DATASET, CHURN_FEATURES
-from tillroll.session import dataset_dir, materialize, packed
+from tillroll.session import clustered, dataset_dir, materialize, packed
 from tillroll.sources.files import csv_scan, csv_sink, json_scan, json_sink, path_exists
+from tillroll.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +70,17 @@ def churn_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return ft.churn_dataset(_priced(star), star.clean_customers)
 
 
+def published_churn_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The churn training table from the sales that the last refresh stored, so that they need not be cleaned again."""
+    sales = stored_sales(spark, current_snapshot(spark, warehouse_dir(spark, source_dir)))
+    raw = RawTables(spark, source_dir)
+    columns = ["customer_id", "transaction_date", "total_amount"]
+    # Accepted sales have their amount. The training table also counts the refused ones, at each price on file.
+    refused = price_sales(sales.where("refused"), clean_products(clustered(raw.products, "product_id")).hint("merge"))
+    priced = sales.where("NOT refused").select(*columns).unionByName(refused.select(*columns))
+    return ft.churn_dataset(priced, clean_customers(clustered(raw.customers, "customer_id")).clean)
+
+
 def churn_dataset_path(spark: SparkSession, source_dir: str) -> str:
     return _out(spark, source_dir, "churn", "dataset_csv")
 
@@ -184,12 +205,17 @@ def _coefficients_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def train_churn_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit scaler + logistic model on the training rows, save them as one artifact and
     return the coefficients (and intercept), largest first."""
-    dataset = churn_dataset(spark, source_dir).persist()
+    model = _fit_and_save(spark, source_dir, churn_dataset(spark, source_dir))
+    return _coefficients_frame(spark, model).orderBy(F.desc("coefficient"))
+
+
+def _fit_and_save(spark: SparkSession, source_dir: str, dataset: DataFrame) -> PipelineModel:
+    dataset = dataset.persist()
     rows, scaler = _scaled(packed(dataset))
     model = _fit_logistic(rows, scaler)
     model.write().overwrite().save(model_path(spark, source_dir))
     dataset.unpersist()
-    return _coefficients_frame(spark, model).orderBy(F.desc("coefficient"))
+    return model
 
 
 def _fit_forest(rows: DataFrame, scaler: cm.Scaler):
@@ -285,14 +311,15 @@ def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_churn_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The saved scaler + logistic artifact; trains it first only if none was saved yet.
+    """The saved scaler + logistic artifact; trains it on the published sales first only if none was saved yet.
 
     A model that exists but cannot be read raises and is left as it is.
     """
     path = model_path(spark, source_dir)
     if not path_exists(spark, path):
         log.info("no churn model at %s; running the training job first", path)
-        train_churn_logistic(spark, source_dir)
+        published_warehouse(spark, source_dir)
+        _fit_and_save(spark, source_dir, published_churn_dataset(spark, source_dir))
     return PipelineModel.load(path)
 
 
