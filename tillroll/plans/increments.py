@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.loading import sale_versions
 from tillroll.plans.star import STAR_SCHEMA_SQL, input_state, published_warehouse
 from tillroll.schemas import MONEY
-from tillroll.session import checkpoint_dir, dataset_dir
+from tillroll.session import checkpoint_dir, clustered, dataset_dir
 from tillroll.sources.files import path_exists
 from tillroll.sources.raw import RawTables
 
@@ -89,7 +89,7 @@ def apply_drop(rows: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
     """
     spark = rows.sparkSession
     run, runs = uuid.uuid4().hex, applied_runs(spark, root, dimensions)
-    versions = sale_versions(rows.repartition("transaction_id"), dim_product, dim_customer, "latest").persist()
+    versions = sale_versions(clustered(rows, "transaction_id"), dim_product, dim_customer, "latest").persist()
     candidates, invalid = drop_candidates(versions)
     candidates.write.parquet(f"{root}/runs/{run}")
     columns = ["transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason"]
