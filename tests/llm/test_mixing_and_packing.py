@@ -34,6 +34,21 @@ def test_sources_reach_their_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.deals) for r in rows)
 
 
+def test_many_new_words_are_encoded_a_few_at_a_time():
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked = []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            asked.append(len(words))
+            return encoder.encode_batch_fast(words, **options)
+
+    texts = [" ".join(f"w{i}" for i in range(25_000)), "w3 w24999", ""]
+    ids, before = packing.KnownWords(Counting()).encode(texts)
+    assert max(asked) <= 10_000 and sum(asked) == 25_001  # the empty text is a word too
+    assert [ids[a:b].tolist() for a, b in zip(before, before[1:])] == [encoder.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_plan_places_every_piece_once():
     rng = np.random.default_rng(3)
     for _ in range(20):

@@ -29,7 +29,8 @@ from tillroll.llm.tables import saved
 LENGTH = 4096
 END_OF_TEXT = 1
 MAX_KNOWN_WORDS = 1_000_000
-CHARACTERS_AT_ONCE = 1 << 23
+CHARACTERS_AT_ONCE = 1 << 22
+WORDS_AT_ONCE = 10_000
 PIECES_PER_TASK = 1_000_000
 PIECE_SCHEMA = "doc_id bigint, copy bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -55,10 +56,16 @@ class KnownWords:
             return places.to_numpy(zero_copy_only=False)
         if len(self.words) + len(new) > MAX_KNOWN_WORDS:  # start again with the words at hand
             self.words, self.ids, self.starts, new = self.words[:0], self.ids[:0], self.starts[:1], words
-        encoded = [e.ids for e in self.encoder.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        ids, sizes = [self.ids], []
+        # The tokenizer's own results take about a hundred times the memory of the ids, so few are held at once.
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            some = new.slice(first, WORDS_AT_ONCE).to_pylist()
+            encoded = [e.ids for e in self.encoder.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
+            sizes += map(len, encoded)
         self.words = pa.concat_arrays([self.words, new])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in encoded])])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4")])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate(ids)
         return pc.index_in(words, value_set=self.words).to_numpy()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
