@@ -130,3 +130,10 @@ def test_dimensions_do_not_pass_through_the_driver(spark):
     with contextlib.redirect_stdout(out):
         build_star_schema(fx.products(spark), fx.customers(spark), fx.sales(spark)).fact_sales.explain("simple")
     assert "BroadcastExchange" not in out.getvalue()
+
+
+def test_sales_are_not_sorted_to_meet_the_dimensions(spark):
+    star = build_star_schema(fx.products(spark), fx.customers(spark), fx.sales(spark))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        star.fact_sales.explain()
+    assert "SortMergeJoin" not in plan.getvalue() and plan.getvalue().count("ShuffledHashJoin") == 2
