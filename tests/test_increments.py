@@ -6,7 +6,7 @@ from tests import fixtures as fx
 from tests.conftest import source
 from tests.oracle import assert_same_rows
 from tillroll.plans import increments
-from tillroll.plans.star import build_star_schema, published_warehouse
+from tillroll.plans.star import accepted_dimensions, build_star_schema, latest_published, published_warehouse, warehouse_dir
 from tillroll.sources.raw import RawTables
 
 
@@ -64,3 +64,16 @@ def test_only_new_arrivals_are_read_and_empty_tables_have_no_rows(spark, tmp_pat
     # Older rows are gone from the drop folder; the fact still has them.
     land("raw_transactions", fx.sales(spark, [(6, 1, 1, 1, "2025-01-01")]).withColumn("received_at", F.expr("received_at + interval 1 day")))
     assert len(increments.merge_sales_increments(spark, str(tmp_path)).collect()) == 6
+
+
+def test_a_merge_judges_products_and_customers_without_loading_the_sales(spark, tmp_path):
+    src = str(tmp_path)
+    fx.products(spark).write.parquet(f"{src}/raw_products.parquet")
+    fx.customers(spark).write.parquet(f"{src}/raw_customers.parquet")
+    fx.sales(spark).write.parquet(f"{src}/raw_transactions.parquet")
+    assert increments.merge_sales_increments(spark, src).count() == 5
+    assert latest_published(spark, warehouse_dir(spark, src)) is None
+    judged = [sorted(map(tuple, d.collect())) for d in accepted_dimensions(spark, src)]
+    tables = published_warehouse(spark, src)
+    assert judged == [sorted(map(tuple, tables[d].collect())) for d in ("dim_product", "dim_customer")]
+    assert judged == [sorted(map(tuple, d.collect())) for d in accepted_dimensions(spark, src)]

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.loading import sale_versions
-from tillroll.plans.star import STAR_SCHEMA_SQL, input_state, published_warehouse
+from tillroll.plans.star import STAR_SCHEMA_SQL, accepted_dimensions, input_state
 from tillroll.schemas import MONEY
-from tillroll.session import checkpoint_dir, clustered, dataset_dir
+from tillroll.session import checkpoint_dir, dataset_dir
 from tillroll.sources.files import path_exists
 from tillroll.sources.raw import RawTables
 
@@ -71,6 +71,8 @@ def merged_state(spark: SparkSession, root: str, runs: list[Row]) -> DataFrame:
     if not runs:
         return spark.createDataFrame([], STATE_SCHEMA)
     rows = spark.read.schema(STATE_SCHEMA).parquet(*(f"{root}/runs/{r.run}" for r in runs))
+    if len(runs) == 1:  # a run holds each sale once
+        return rows
     latest = Window.partitionBy("transaction_id").orderBy(F.desc("received_at"))
     last = rows.withColumn("place", F.rank().over(latest)).where("place = 1").drop("place")
     version = F.struct(*VERSION_COLUMNS)
@@ -89,7 +91,7 @@ def apply_drop(rows: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
     """
     spark = rows.sparkSession
     run, runs = uuid.uuid4().hex, applied_runs(spark, root, dimensions)
-    versions = sale_versions(clustered(rows, "transaction_id"), dim_product, dim_customer, "latest").persist()
+    versions = sale_versions(rows, dim_product, dim_customer, "latest").drop("copies").persist()
     candidates, invalid = drop_candidates(versions)
     candidates.write.parquet(f"{root}/runs/{run}")
     columns = ["transaction_id", "product_id", "customer_id", "quantity", "transaction_date", "received_at", "reason"]
@@ -128,8 +130,7 @@ def merge_sales_increments(spark: SparkSession, source_dir: str) -> DataFrame:
     sales may count or not count for it, so all rows are merged anew.
     """
     checkpoint_dir(spark)
-    tables = published_warehouse(spark, source_dir)
-    dims = tables["dim_product"], tables["dim_customer"]
+    dims = accepted_dimensions(spark, source_dir)
     root = f"{dataset_dir(spark, source_dir)}/increments"
     dimensions, inputs = state_of(*dims), input_state(spark, source_dir)
     runs = applied_runs(spark, root, dimensions)
