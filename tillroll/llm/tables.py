@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from tillroll.session import workspace
+from tillroll.session import materialize
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from compressed Parquet in the shared workspace.
-
-    Later steps depend on the files alone, so they survive lost executors, and each step reads
-    only the columns it needs.
-    """
-    path = f"{workspace(df.sparkSession)}/steps/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` computed once and stored; see ``materialize``."""
+    return materialize(df)
